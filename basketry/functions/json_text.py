@@ -1,7 +1,7 @@
 """Column functions for JSON text, built on Spark's variant type.
 
 Spark's JSON parser stops after the first complete value and ignores what
-follows, so ``{"a": 1} junk`` would parse. ``strict_json`` instead wraps the
+follows, so ``{"a": 1} junk`` would parse. ``with_strict_json`` instead wraps the
 text as the first element of a two-element array whose second element is a
 marker string; the text is one complete JSON value exactly when the wrapped
 text parses and the marker is the second and last element. Repeated keys keep
@@ -10,25 +10,31 @@ their last value (the session setting ``spark.sql.variant.allowDuplicateKeys``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKER = "\u0001end"
 _MARKER_JSON = '"\\u0001end"'
 
 
-def strict_json(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else NULL.
+def with_strict_json(df: DataFrame, text: str, target: str) -> DataFrame:
+    """Adds ``target``: the variant of ``text`` when it is exactly one JSON value, else NULL.
 
-    A JSON ``null`` gives a variant null (kind 'VOID'), not SQL NULL.
+    A JSON ``null`` gives a variant null (kind 'VOID'), not SQL NULL. The
+    wrapped text is parsed once into its own column, which later expressions
+    reference instead of repeating the parse.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n," + _MARKER_JSON + "]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("\n," + _MARKER_JSON + "]")))
+    scratch = f"_{target}_wrapped"
+    parsed = df.withColumn(scratch, wrapped)
     complete = F.coalesce(
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+        (F.try_variant_get(F.col(scratch), "$[1]", "string") == F.lit(_MARKER))
+        & F.try_variant_get(F.col(scratch), "$[2]", "variant").isNull(),
         F.lit(False),
     )
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return parsed.withColumn(target, F.when(complete, F.try_variant_get(F.col(scratch), "$[0]", "variant"))).drop(
+        scratch
+    )
 
 
 def kind(value: Column) -> Column:

@@ -20,6 +20,7 @@ from basketry.plans.features_job import FeatureTables, build_features, write_fea
 from basketry.plans.model_job import refresh_model
 from basketry.settings import SCALED, prepare_session, workspace
 from basketry.sources import exchange, raw as raw_tables, store
+from basketry.streaming import archive, forms_stream, requests_stream
 
 # ---- inputs -------------------------------------------------------------------------
 
@@ -452,3 +453,57 @@ def recommend_with_cart(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.metadata,
     )
 
+
+
+# ---- streams -----------------------------------------------------------------------------------
+
+
+def _user_lists_table(spark: SparkSession, data_dir: str) -> str:
+    root = f"{workspace(spark, data_dir)}/tables/user_top10"
+    if store.current_version(spark, root) is None:
+        _model_user_lists(spark, data_dir)
+    return root
+
+
+def _run_request_stream(spark: SparkSession, data_dir: str, answer: bool = True) -> requests_stream.RequestSinks:
+    """Runs the request stream over every record available now and returns its sinks."""
+    prepare_session(spark)
+    lists = _user_lists_table(spark, data_dir) if answer else None
+    name = "requests" if answer else "routing"
+    sinks = requests_stream.RequestSinks(f"{workspace(spark, data_dir)}/streams/{name}")
+    query = requests_stream.start_request_stream(
+        spark, f"{data_dir.rstrip('/')}/api_requests.parquet", lists, sinks, available_now=True
+    )
+    query.awaitTermination()
+    return sinks
+
+
+def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    sinks = _run_request_stream(spark, data_dir)
+    return requests_stream.read_sink(spark, sinks.answers).select("request_id", "status_code", "recommendations")
+
+
+def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    sinks = _run_request_stream(spark, data_dir)
+    return requests_stream.read_sink(spark, sinks.event_log).select("request_id", "partition_key", "record")
+
+
+def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    sinks = _run_request_stream(spark, data_dir)
+    root = f"{workspace(spark, data_dir)}/streams/archive"
+    query = archive.start_archive(spark, sinks.event_log, f"{root}/files", f"{root}/_checkpoint", available_now=True)
+    query.awaitTermination()
+    return archive.read_archive(spark, f"{root}/files")
+
+
+def route_failed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    sinks = _run_request_stream(spark, data_dir, answer=False)
+    return requests_stream.read_sink(spark, sinks.outcomes).select("request_id", "outcome", "reason", "raw")
+
+
+def ingest_cart_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    sinks = forms_stream.FormSinks(f"{workspace(spark, data_dir)}/streams/forms")
+    query = forms_stream.start_form_stream(spark, f"{data_dir.rstrip('/')}/cart_forms.parquet", sinks, available_now=True)
+    query.awaitTermination()
+    return spark.read.parquet(sinks.outcomes).select("form_id", "accepted", "reason", "request_text")

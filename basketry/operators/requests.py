@@ -42,12 +42,12 @@ def unwrap_envelopes(requests: DataFrame) -> DataFrame:
     request text is the body's string exactly as sent, or NULL when the body
     is null or not a string. Any other record is the request text itself.
     """
-    record = J.strict_json(F.col("raw"))
+    parsed = J.with_strict_json(requests, "raw", "_record")
+    record = F.col("_record")
     enveloped = F.coalesce(J.is_object(record) & J.has_key(record, "body"), F.lit(False))
-    body = J.string_value(J.field(record, "body"))
-    return requests.withColumns(
-        {"enveloped": enveloped, "request_text": F.when(enveloped, body).otherwise(F.col("raw"))}
-    )
+    with_body = parsed.withColumns({"enveloped": enveloped, "_body": J.field(record, "body")})
+    text = F.when(F.col("enveloped"), J.string_value(F.col("_body"))).otherwise(F.col("raw"))
+    return with_body.withColumn("request_text", text).drop("_record", "_body")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -57,11 +57,6 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _user_id_of(request: Column) -> Column:
-    value = J.field(request, "user_id")
-    return F.coalesce(J.integer_value(value), J.digits_value(J.string_value(value)))
-
-
 def classify_requests(parsed: DataFrame) -> DataFrame:
     """Adds the parsed ``request`` (variant), ``status``, ``user_id`` and ``event``.
 
@@ -70,20 +65,32 @@ def classify_requests(parsed: DataFrame) -> DataFrame:
     that key; 'bad_user_id' when it is not a JSON integer or a text of ASCII
     digits within bigint range; else 'ok'.
     """
-    request = J.strict_json(F.col("request_text"))
-    user_id = _user_id_of(request)
+    request = F.col("request")
+    with_request = J.with_strict_json(parsed, "request_text", "request")
+    with_fields = with_request.withColumns(
+        {
+            "_kind": J.kind(request),
+            "_has_user_id": J.has_key(request, "user_id"),
+            "_user_value": J.field(request, "user_id"),
+            "_event_value": J.field(request, "event"),
+        }
+    )
+    user_value = F.col("_user_value")
+    with_user = with_fields.withColumn(
+        "_user_id", F.coalesce(J.integer_value(user_value), J.digits_value(J.string_value(user_value)))
+    )
     status = (
         F.when(request.isNull(), F.lit(MALFORMED))
-        .when(~J.is_object(request), F.lit(NOT_OBJECT))
-        .when(~J.has_key(request, "user_id"), F.lit(NO_USER_ID))
-        .when(user_id.isNull(), F.lit(BAD_USER_ID))
+        .when(~F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False)), F.lit(NOT_OBJECT))
+        .when(~F.col("_has_user_id"), F.lit(NO_USER_ID))
+        .when(F.col("_user_id").isNull(), F.lit(BAD_USER_ID))
         .otherwise(F.lit(OK))
     )
     return (
-        parsed.withColumn("request", request)
-        .withColumn("status", status)
-        .withColumn("user_id", F.when(F.col("status") == OK, user_id))
-        .withColumn("event", F.when(F.col("status") != MALFORMED, J.string_value(J.field(F.col("request"), "event"))))
+        with_user.withColumn("status", status)
+        .withColumn("user_id", F.when(F.col("status") == OK, F.col("_user_id")))
+        .withColumn("event", J.string_value(F.col("_event_value")))
+        .drop("_kind", "_has_user_id", "_user_value", "_event_value", "_user_id")
     )
 
 
@@ -104,9 +111,11 @@ def explode_cart(classified: DataFrame) -> DataFrame:
     entry after trimming blanks. Other entries keep a row with NULLs. A
     missing or non-array cart gives no rows.
     """
-    items = J.array_items(J.field(F.col("request"), "product_ids"))
-    exploded = usable_requests(classified).select(
-        "request_id", "user_id", F.posexplode(items).alias("position", "item")
+    carts = usable_requests(classified).select(
+        "request_id", "user_id", J.field(F.col("request"), "product_ids").alias("_cart")
+    )
+    exploded = carts.select(
+        "request_id", "user_id", F.posexplode(J.array_items(F.col("_cart"))).alias("position", "item")
     )
     text = J.string_value(F.col("item"))
     number = J.integer_value(F.col("item"))
