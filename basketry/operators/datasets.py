@@ -131,7 +131,7 @@ _STATS = ", ".join(
     f"avg({name}) AS m{i}, coalesce(stddev_samp({name}), 0) AS s{i}, coalesce(stddev_pop({name}), 0) AS q{i}"
     for i, name in enumerate(FEATURES)
 )
-_SCALED = ", ".join(
+SCALED_COLUMNS_SQL = ", ".join(
     f"CASE WHEN s{i} = 0 THEN 0 ELSE ({name} - m{i}) / s{i} END AS {name}_scaled" for i, name in enumerate(FEATURES)
 )
 _POP_SCALED = ", ".join(
@@ -161,7 +161,7 @@ serving_raw AS (
   FROM pairs c LEFT JOIN user_feats u ON c.user_id = u.user_id
   LEFT JOIN product_feats p ON c.product_id = p.product_id
 ),
-serving AS (SELECT user_id, product_id, {_SCALED} FROM serving_raw, stats),
+serving AS (SELECT user_id, product_id, {SCALED_COLUMNS_SQL} FROM serving_raw, stats),
 test_orders AS (SELECT DISTINCT order_id, user_id FROM order_rows WHERE eval_set = 'test'),
 test_cands AS (SELECT t.user_id, t.order_id, c.product_id FROM test_orders t JOIN pairs c ON t.user_id = c.user_id),
 test_raw AS (
@@ -177,10 +177,10 @@ FIT_SCALER_SQL = f"WITH {DATASET_CTES} SELECT * FROM scaler"
 EXPORT_SCALER_PARAMS_SQL = f"""WITH {DATASET_CTES}
 SELECT position, feature, mean, std, std * std AS variance,
        CASE WHEN std = 0 THEN NULL ELSE 1 / std END AS inv_std FROM scaler"""
-APPLY_SCALER_SQL = f"WITH {DATASET_CTES} SELECT user_id, product_id, reordered, {_SCALED} FROM train_set, stats"
+APPLY_SCALER_SQL = f"WITH {DATASET_CTES} SELECT user_id, product_id, reordered, {SCALED_COLUMNS_SQL} FROM train_set, stats"
 SCALE_POPULATION_SQL = f"WITH {DATASET_CTES} SELECT user_id, product_id, reordered, {_POP_SCALED} FROM train_set, stats"
-LABEL_FIRST_MATRIX_SQL = f"WITH {DATASET_CTES} SELECT reordered, {_SCALED} FROM train_set, stats"
+LABEL_FIRST_MATRIX_SQL = f"WITH {DATASET_CTES} SELECT reordered, {SCALED_COLUMNS_SQL} FROM train_set, stats"
 SERVING_FEATURES_SQL = f"WITH {DATASET_CTES} SELECT * FROM serving"
 SERVING_SUBSET_SQL = f"WITH {DATASET_CTES} SELECT * FROM serving WHERE user_id < {SERVING_USER_CAP}"
 TEST_CANDIDATES_SQL = f"WITH {DATASET_CTES} SELECT * FROM test_cands"
-TEST_SET_SQL = f"WITH {DATASET_CTES} SELECT user_id, order_id, product_id, {_SCALED} FROM test_raw, stats"
+TEST_SET_SQL = f"WITH {DATASET_CTES} SELECT user_id, order_id, product_id, {SCALED_COLUMNS_SQL} FROM test_raw, stats"

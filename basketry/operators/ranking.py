@@ -116,3 +116,58 @@ def recommendation_report(collected: DataFrame) -> DataFrame:
             three_decimals(F.col("item.entry.probability")).alias("probability_text"),
         )
     )
+
+
+# DuckDB statements of the same results, used by the tests.
+def _ranking_sql() -> dict[str, str]:
+    from basketry.operators.catalog import PRODUCT_METADATA_SQL
+    from basketry.operators.datasets import DATASET_CTES, SCALED_COLUMNS_SQL
+
+    margin = " + ".join(f"{w} * {name}" for w, name in zip(FIXED_WEIGHTS, SCALED))
+    probability = f"round(1 / (1 + exp(-({FIXED_INTERCEPT} + {margin}))), 6)"
+    ctes = f"""{DATASET_CTES},
+scored AS (SELECT user_id, product_id, {probability} AS probability FROM serving WHERE user_id < 5000),
+ranked AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, product_id) AS INTEGER) AS rank,
+         product_id, probability
+  FROM scored
+),
+top AS (SELECT * FROM ranked WHERE rank <= {TOP_K}),
+meta AS ({PRODUCT_METADATA_SQL}),
+named AS (
+  SELECT t.user_id, t.rank, CAST(t.product_id AS VARCHAR) AS product_id, t.probability,
+         coalesce(m.product_name, 'Unknown Product') AS product_name,
+         coalesce(m.department, 'Unknown') AS department, coalesce(m.aisle, 'Unknown') AS aisle
+  FROM top t LEFT JOIN meta m ON t.product_id = m.product_id
+),
+train_scored AS (
+  SELECT reordered AS y, {probability} AS p
+  FROM (SELECT reordered, {SCALED_COLUMNS_SQL} FROM train_set, stats)
+),
+score_groups AS (
+  SELECT p, count(*) FILTER (WHERE y = 1) AS np, count(*) FILTER (WHERE y = 0) AS nn FROM train_scored GROUP BY p
+),
+below AS (
+  SELECT p, np, nn, coalesce(sum(nn) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+  FROM score_groups
+)"""
+    clipped = "least(greatest(p, 1e-15), 1 - 1e-15)"
+    return {
+        "top_k_products": f"WITH {ctes} SELECT user_id, rank, product_id, probability FROM top",
+        "enrich_recommendations": f"WITH {ctes} SELECT * FROM named",
+        "eval_logloss": f"""WITH {ctes}
+SELECT count(*)::BIGINT AS n, avg(-(y * ln({clipped}) + (1 - y) * ln(1 - {clipped})))::DOUBLE AS logloss
+FROM train_scored""",
+        "eval_auc": f"""WITH {ctes},
+totals AS (SELECT sum(np) AS n_pos, sum(nn) AS n_neg, sum(np * neg_below + 0.5 * np * nn) AS wins FROM below)
+SELECT n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+       CASE WHEN n_pos = 0 OR n_neg = 0 THEN NULL ELSE (wins / (n_pos * n_neg))::DOUBLE END AS auc
+FROM totals""",
+    }
+
+
+RANKING_SQL = _ranking_sql()
+TOP_K_PRODUCTS_SQL = RANKING_SQL["top_k_products"]
+ENRICH_RECOMMENDATIONS_SQL = RANKING_SQL["enrich_recommendations"]
+EVAL_LOGLOSS_SQL = RANKING_SQL["eval_logloss"]
+EVAL_AUC_SQL = RANKING_SQL["eval_auc"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketry import jobs
-from basketry.operators import catalog, datasets, features, history
+from basketry.operators import catalog, datasets, features, history, ranking
 from oracle import assert_same_rows
 
 CASES = {
@@ -37,6 +37,10 @@ CASES = {
     "serving_subset": (jobs.serving_subset, datasets.SERVING_SUBSET_SQL),
     "select_model_inputs": (jobs.select_model_inputs, datasets.SERVING_SUBSET_SQL),
     "test_set": (jobs.test_set, datasets.TEST_SET_SQL),
+    "top_k_products": (jobs.top_k_products, ranking.TOP_K_PRODUCTS_SQL),
+    "enrich_recommendations": (jobs.enrich_recommendations, ranking.ENRICH_RECOMMENDATIONS_SQL),
+    "eval_logloss": (jobs.eval_logloss, ranking.EVAL_LOGLOSS_SQL),
+    "eval_auc": (jobs.eval_auc, ranking.EVAL_AUC_SQL),
 }
 
 
