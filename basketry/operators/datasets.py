@@ -25,9 +25,14 @@ def training_labels(orders: DataFrame, prior_lines: DataFrame, train_lines: Data
     A negative is therefore a first purchase inside the train basket, and the
     label is NULL when the stored flag is not a true/false word.
     """
-    lines = order_lines(prior_lines, train_lines).filter(F.col("product_id").isNotNull())
+    return labels_from_lines(order_lines(prior_lines, train_lines), orders)
+
+
+def labels_from_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Training labels from already normalised, deduplicated lines."""
     train = orders_in_set(orders, "train", "order_id", "user_id")
-    return lines.join(train, "order_id", "inner").select("user_id", "product_id", "reordered")
+    with_product = lines.filter(F.col("product_id").isNotNull())
+    return with_product.join(train, "order_id", "inner").select("user_id", "product_id", "reordered")
 
 
 def attach_features(rows: DataFrame, user_features: DataFrame, product_features: DataFrame) -> DataFrame:

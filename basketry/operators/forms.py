@@ -67,3 +67,23 @@ def cart_request_text(events: DataFrame) -> DataFrame:
     """Adds ``request_text``: the event as a JSON object, NULL values written as null."""
     body = F.struct("user_id", "product_ids", "event", "timestamp", "source")
     return events.withColumn("request_text", F.to_json(body, {"ignoreNullFields": "false"}))
+
+
+# DuckDB statement of the validation, used by the tests.
+def _trimmed_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
+
+
+VALIDATE_CART_FORMS_SQL = f"""
+WITH trimmed AS (
+  SELECT form_id, {_trimmed_sql('user_id_text')} AS u, {_trimmed_sql('product_ids_text')} AS p FROM cart_forms
+),
+judged AS (
+  SELECT form_id,
+         CASE WHEN coalesce(u, '') = '' THEN '{MISSING_USER_ID}'
+              WHEN NOT regexp_full_match(u, '[0-9]+') THEN '{INVALID_USER_ID}'
+              WHEN p <> '' AND NOT regexp_full_match(p, '[A-Za-z0-9,{WHITE_SPACE}]+') THEN '{INVALID_PRODUCT_IDS}'
+         END AS reason
+  FROM trimmed
+)
+SELECT form_id, reason IS NULL AS valid, reason FROM judged"""

@@ -95,7 +95,11 @@ def prior_order_lines(orders: DataFrame, prior_lines: DataFrame, train_lines: Da
     they were filed with the train lines; lines of other orders, and lines
     whose order is missing, drop out in the inner join.
     """
-    lines = order_lines(prior_lines, train_lines)
+    return history_from_lines(order_lines(prior_lines, train_lines), orders)
+
+
+def history_from_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The history fact table from already normalised, deduplicated lines."""
     return lines.join(prior_orders(orders), "order_id", "inner").select(*HISTORY_COLUMNS)
 
 

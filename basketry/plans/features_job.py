@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from basketry.operators import catalog, datasets, features
@@ -31,9 +32,20 @@ class FeatureTables:
     serving_cap: int = SERVING_USER_CAP
     checkpoint_pairs: bool = False
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Normalised, deduplicated lines of both tables, partitioned by order.
+
+        Where several Spark jobs read them (history and training labels), they
+        are kept after their one shuffle instead of being scanned and shuffled
+        again; a lost executor's part is recomputed from the scan.
+        """
+        lines = history_ops.order_lines(self.raw.prior_lines, self.raw.train_lines)
+        return lines.persist(StorageLevel.MEMORY_AND_DISK) if self.checkpoint_pairs else lines
+
     @cached_property
     def history(self) -> DataFrame:
-        return history_ops.prior_order_lines(self.raw.orders, self.raw.prior_lines, self.raw.train_lines)
+        return history_ops.history_from_lines(self.lines, self.raw.orders)
 
     @cached_property
     def pairs_history(self) -> DataFrame:
@@ -54,7 +66,7 @@ class FeatureTables:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return datasets.training_labels(self.raw.orders, self.raw.prior_lines, self.raw.train_lines)
+        return datasets.labels_from_lines(self.lines, self.raw.orders)
 
     @cached_property
     def training_set(self) -> DataFrame:
@@ -96,6 +108,11 @@ class FeatureTables:
     def audit(self) -> DataFrame:
         return table_row_counts(self.raw, self.history)
 
+    def release(self) -> None:
+        """Frees the kept lines once every job that reads them has run."""
+        if "lines" in self.__dict__:
+            self.lines.unpersist()
+
 
 @dataclass(frozen=True)
 class FeatureLayout:
@@ -124,14 +141,18 @@ class FeatureLayout:
         return f"{self.root}/tables/user_product_features"
 
 
-def build_features(raw: RawTables, root: str, serving_cap: int = SERVING_USER_CAP) -> tuple[FeatureTables, DataFrame]:
+def build_features(
+    raw: RawTables, root: str, serving_cap: int = SERVING_USER_CAP, keep_lines: bool = False
+) -> tuple[FeatureTables, DataFrame]:
     """Runs the feature job and returns its tables and the serving rows it published.
 
     Steps: the load audit, the training matrix ``train_scaled`` (replaced),
     the scaler parameter table, the product metadata keyed by product, and
     an upsert of the serving rows keyed by user and product. Every output is
     a replaced dataset or a new table version, so a rerun after a failure
-    starts over and repeated runs publish the same rows.
+    starts over and repeated runs publish the same rows. With ``keep_lines``
+    the deduplicated lines stay persisted for a caller that reads the tables
+    further and calls ``release`` itself.
     """
     tables = FeatureTables(raw, serving_cap=serving_cap, checkpoint_pairs=True)
     layout = FeatureLayout(root.rstrip("/"))
@@ -146,6 +167,8 @@ def build_features(raw: RawTables, root: str, serving_cap: int = SERVING_USER_CA
         layout.serving_table,
         ("user_id", "product_id"),
     )
+    if not keep_lines:
+        tables.release()
     return tables, store.read_dataset(published.sparkSession, layout.datasets, "serving_rows")
 
 

@@ -29,7 +29,7 @@ def refresh_model(
     the holdout, saves model and scaler under the run folder and only then marks
     the run current. Any failure raises before the pointer moves, so the
     previous model stays current."""
-    tables, _ = build_features(raw, f"{root}/features")
+    tables, _ = build_features(raw, f"{root}/features", keep_lines=True)
     spark = tables.scaled_train.sparkSession
     train, holdout = split_by_user(tables.scaled_train)
     holdout = holdout.persist()
@@ -42,6 +42,7 @@ def refresh_model(
         train_rows = train.count()
     finally:
         holdout.unpersist()
+        tables.release()
     model_root = f"{root}/models"
     M.save_run(result.model, tables.scaler_params, model_root, run_id)
     M.loss_curve(spark, result).write.mode("overwrite").parquet(f"{M.run_folder(model_root, run_id)}/curve")

@@ -110,3 +110,38 @@ def attach_predictions(candidates: DataFrame, scores: DataFrame) -> DataFrame:
             F.when(F.col("failed") == 0, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
         )
     )
+
+
+# DuckDB statement of the score import, used by the tests.
+def _attach_predictions_sql() -> str:
+    from basketry.operators.history import HISTORY_CTES
+
+    return f"""WITH {HISTORY_CTES},
+pairs AS (SELECT DISTINCT user_id, product_id FROM history WHERE product_id IS NOT NULL),
+cands AS (SELECT * FROM pairs WHERE user_id IN (SELECT user_id FROM endpoint_scores)),
+trimmed AS (
+  SELECT user_id, product_id, regexp_replace(score_text, '^\\s+|\\s+$', '', 'g') AS t
+  FROM (SELECT DISTINCT user_id, product_id, score_text FROM endpoint_scores)
+),
+vals AS (
+  SELECT user_id, product_id,
+         CASE WHEN regexp_full_match(t, '{NUMBER_PATTERN[1:-1]}') AND isfinite(TRY_CAST(t AS DOUBLE))
+              THEN TRY_CAST(t AS DOUBLE) END AS v
+  FROM trimmed WHERE t <> ''
+),
+per_pair AS (SELECT user_id, product_id, count(*) AS n, count(v) AS nv, max(v) AS v FROM vals GROUP BY user_id, product_id),
+matched AS (
+  SELECT coalesce(c.user_id, p.user_id) AS user_id, coalesce(c.product_id, p.product_id) AS product_id,
+         c.user_id IS NOT NULL AS cand, p.n, p.nv, p.v
+  FROM cands c FULL JOIN per_pair p ON c.user_id = p.user_id AND c.product_id = p.product_id
+),
+status AS (
+  SELECT user_id, max(CASE WHEN NOT cand OR coalesce(n, 0) <> 1 OR nv <> n THEN 1 ELSE 0 END) AS failed
+  FROM matched GROUP BY user_id
+)
+SELECT m.user_id, m.product_id, CASE WHEN s.failed = 0 THEN m.v END AS probability,
+       CASE WHEN s.failed = 0 THEN 'ok' ELSE 'failed' END AS status
+FROM matched m JOIN status s ON m.user_id = s.user_id WHERE m.cand"""
+
+
+ATTACH_PREDICTIONS_SQL = _attach_predictions_sql()

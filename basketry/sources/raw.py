@@ -166,3 +166,19 @@ def table_row_counts(raw: RawTables, history: DataFrame) -> DataFrame:
         .unionByName(count_of(raw.prior_lines.unionByName(raw.train_lines), "order_products"))
         .unionByName(count_of(history, "order_products_prior"))
     )
+
+
+# DuckDB statement of the load audit, used by the tests.
+def _table_row_counts_sql() -> str:
+    from basketry.operators.history import HISTORY_CTES
+
+    return f"""WITH {HISTORY_CTES}
+SELECT 'products' AS table_name, count(*)::BIGINT AS rows FROM products
+UNION ALL SELECT 'orders', count(*)::BIGINT FROM shop_orders
+UNION ALL SELECT 'aisles', count(*)::BIGINT FROM aisles
+UNION ALL SELECT 'departments', count(*)::BIGINT FROM departments
+UNION ALL SELECT 'order_products', ((SELECT count(*) FROM order_products__prior) + (SELECT count(*) FROM order_products__train))::BIGINT
+UNION ALL SELECT 'order_products_prior', count(*)::BIGINT FROM history"""
+
+
+TABLE_ROW_COUNTS_SQL = _table_row_counts_sql()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from basketry import jobs
-from basketry.operators import catalog, datasets, features, history, ranking
+from basketry.operators import catalog, datasets, features, forms, history, ranking
+from basketry.sources import exchange, raw
 from oracle import assert_same_rows
 
 CASES = {
@@ -41,9 +42,23 @@ CASES = {
     "enrich_recommendations": (jobs.enrich_recommendations, ranking.ENRICH_RECOMMENDATIONS_SQL),
     "eval_logloss": (jobs.eval_logloss, ranking.EVAL_LOGLOSS_SQL),
     "eval_auc": (jobs.eval_auc, ranking.EVAL_AUC_SQL),
+    "table_row_counts": (jobs.table_row_counts, raw.TABLE_ROW_COUNTS_SQL),
+    "validate_cart_forms": (jobs.validate_cart_forms, forms.VALIDATE_CART_FORMS_SQL),
+    "attach_predictions": (jobs.attach_predictions, exchange.ATTACH_PREDICTIONS_SQL),
 }
 
 
+@pytest.mark.parametrize("name", ["validate_cart_forms", "attach_predictions", "table_row_counts", "product_features"])
+def test_matches_sql_on_odd_rows(spark, name):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, folder), sql, folder)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, sf001, name):
     job, sql = CASES[name]
