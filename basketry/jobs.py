@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.ml import model as M
@@ -37,9 +38,11 @@ def _tables(spark: SparkSession, data_dir: str, reuse: bool = False) -> FeatureT
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified requests, kept after parsing: later filters on the status would
+    otherwise be pushed into the parse and repeat it."""
     prepare_session(spark)
     parsed = requests.parse_requests(raw_tables.read_table(spark, data_dir, "api_requests"))
-    return requests.classify_requests(parsed)
+    return requests.classify_requests(parsed).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _forms(spark: SparkSession, data_dir: str) -> DataFrame:

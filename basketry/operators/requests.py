@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import json_text as J
 from basketry.operators.ranking import RECOMMENDATION_TYPE
-from basketry.settings import TOP_K
+from basketry.settings import FEATURES, TOP_K
 
 # Statuses of a request, and which of them are answered, logged or failed.
 OK = "ok"
@@ -198,6 +198,7 @@ def cart_features(cart: DataFrame, user_features: DataFrame, product_features: D
         .select("request_id", "user_id", "position", "product_id")
         .join(user_features, "user_id", "left")
         .join(product_features, "product_id", "left")
+        .select("request_id", "user_id", "position", "product_id", *FEATURES)
     )
 
 

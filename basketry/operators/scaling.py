@@ -43,15 +43,21 @@ def scaler_statistics(train: DataFrame, population: bool = False, features=FEATU
     """One row per feature: position (1..), feature, mean and standard deviation.
 
     The deviation is the sample one (divisor n - 1) unless ``population``;
-    it is 0 when there are too few rows to define it.
+    it is 0 when there are too few rows to define it. The features are
+    stacked into (feature, value) rows and grouped by feature, so every map
+    task sends one partial aggregate per feature and the generated code stays
+    small however many features there are.
     """
     deviation = F.stddev_pop if population else F.stddev_samp
-    stats = train.agg(
-        *[F.avg(F.col(name).cast("double")).alias(f"m{i}") for i, name in enumerate(features)],
-        *[F.coalesce(deviation(F.col(name).cast("double")), F.lit(0.0)).alias(f"s{i}") for i, name in enumerate(features)],
+    stacked = train.select(*[F.col(name).cast("double").alias(name) for name in features]).unpivot(
+        [], list(features), "feature", "value"
     )
-    rows = ", ".join(f"{i + 1}, '{name}', m{i}, s{i}" for i, name in enumerate(features))
-    return stats.selectExpr(f"stack({len(features)}, {rows}) AS (position, feature, mean, std)")
+    names = F.array(*[F.lit(name) for name in features])
+    return stacked.groupBy("feature").agg(
+        F.array_position(names, F.col("feature")).cast("int").alias("position"),
+        F.avg("value").alias("mean"),
+        F.coalesce(deviation("value"), F.lit(0.0)).alias("std"),
+    ).select("position", "feature", "mean", "std")
 
 
 def scaler_from_statistics(statistics: DataFrame) -> Scaler:
