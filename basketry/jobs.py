@@ -210,10 +210,10 @@ def feature_dataset_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_scoring_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the serving rows as headerless CSV lines and returns the lines."""
     lines = exchange.scoring_csv_lines(_tables(spark, data_dir, reuse=True).serving_subset)
-    path = f"{workspace(spark, data_dir)}/exports/scoring_csv"
-    store.write_dataset(lines, f"{workspace(spark, data_dir)}/exports", "scoring_rows")
-    written = store.read_dataset(spark, f"{workspace(spark, data_dir)}/exports", "scoring_rows")
-    store.export_csv_lines(written.select("line"), path)
+    exports = f"{workspace(spark, data_dir)}/exports"
+    store.write_dataset(lines, exports, "scoring_rows")
+    written = store.read_dataset(spark, exports, "scoring_rows")
+    store.export_csv_lines(written.select("line"), f"{exports}/scoring_csv")
     return written
 
 
@@ -483,12 +483,12 @@ def _run_request_stream(spark: SparkSession, data_dir: str, answer: bool = True)
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = _run_request_stream(spark, data_dir)
-    return requests_stream.read_sink(spark, sinks.answers).select("request_id", "status_code", "recommendations")
+    return requests_stream.read_sink(spark, sinks, sinks.answers).select("request_id", "status_code", "recommendations")
 
 
 def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = _run_request_stream(spark, data_dir)
-    return requests_stream.read_sink(spark, sinks.event_log).select("request_id", "partition_key", "record")
+    return requests_stream.read_sink(spark, sinks, sinks.event_log).select("request_id", "partition_key", "record")
 
 
 def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,7 +501,7 @@ def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_failed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = _run_request_stream(spark, data_dir, answer=False)
-    return requests_stream.read_sink(spark, sinks.outcomes).select("request_id", "outcome", "reason", "raw")
+    return requests_stream.read_sink(spark, sinks, sinks.outcomes).select("request_id", "outcome", "reason", "raw")
 
 
 def ingest_cart_forms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,4 +509,4 @@ def ingest_cart_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = forms_stream.FormSinks(f"{workspace(spark, data_dir)}/streams/forms")
     query = forms_stream.start_form_stream(spark, f"{data_dir.rstrip('/')}/cart_forms.parquet", sinks, available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(sinks.outcomes).select("form_id", "accepted", "reason", "request_text")
+    return forms_stream.read_output(spark, sinks, sinks.outcomes).select("form_id", "accepted", "reason", "request_text")

@@ -45,7 +45,7 @@ def refresh_model(
         tables.release()
     model_root = f"{root}/models"
     M.save_run(result.model, tables.scaler_params, model_root, run_id)
-    M.loss_curve(spark, result).write.mode("overwrite").parquet(f"{M.run_folder(model_root, run_id)}/curve")
+    M.loss_curve(spark, result).write.mode("errorifexists").parquet(f"{M.run_folder(model_root, run_id)}/curve")
     M.mark_current(spark, model_root, run_id)
     summary = spark.createDataFrame(
         [(run_id, train_rows, holdout_rows, result.best_round, logloss, auc, True)], REFRESH_SCHEMA

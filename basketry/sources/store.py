@@ -1,11 +1,13 @@
-"""Datasets and keyed tables in a shared folder.
-
-A *dataset* is a Parquet directory replaced as a whole on every write.
-A *keyed table* is a folder of immutable versions plus a pointer to the
-current one: a write always goes to a new version directory and moves the
-pointer only after the data is complete, so readers never see a half-written
-table and a job never overwrites the version it is reading. This assumes one
-writer per table at a time.
+"""Datasets, keyed tables and append-only entry lists in a shared folder.
+
+Nothing here deletes or overwrites a path. A *versioned table* (a dataset
+replaced as a whole on every write, or a keyed table updated by upsert) is a
+folder of immutable version directories plus an append-only list of version
+entries; the newest entry names the current version. A write goes to a new
+version directory, and the entry is appended only after the data is
+complete, so readers never see a half-written table and a job never writes
+over the version it is reading. This assumes one writer per table at a time.
+Old versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -17,33 +19,42 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_current"
+VERSIONS = "_versions"
 
 
-def write_dataset(df: DataFrame, root: str, name: str) -> str:
-    """Replaces ``<root>/<name>`` with the rows of ``df``; returns the path."""
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def new_version_name() -> str:
+    """Sortable, unique name: nanosecond clock and a random suffix."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads every part file of ``<root>/<name>``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+def append_entry(spark: SparkSession, entries_path: str, **values: str) -> None:
+    """Appends one entry (a one-row JSON file) to an append-only entry list."""
+    row = {"written_at": f"{time.time_ns():020d}", **values}
+    columns = ", ".join(f"{name} string" for name in row)
+    spark.createDataFrame([tuple(row.values())], columns).coalesce(1).write.mode("append").json(entries_path)
 
 
-def new_version_name() -> str:
-    """Sortable, unique version name: nanosecond clock and a random suffix."""
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def read_entries(spark: SparkSession, entries_path: str) -> DataFrame | None:
+    """All entries of a list, or None when it has none yet."""
+    try:
+        return spark.read.json(entries_path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The current version of a keyed table, or None when it has none."""
-    try:
-        row = spark.read.json(f"{table_root.rstrip('/')}/{POINTER}").first()
-    except AnalysisException:
+def latest_entry(spark: SparkSession, entries_path: str, column: str) -> str | None:
+    entries = read_entries(spark, entries_path)
+    if entries is None or column not in entries.columns:
         return None
-    return None if row is None else row["version"]
+    row = entries.orderBy(F.col("written_at").desc()).select(column).first()
+    return None if row is None else row[0]
+
+
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    """The current version of a versioned table, or None when it has none."""
+    return latest_entry(spark, f"{table_root.rstrip('/')}/{VERSIONS}", "version")
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -63,11 +74,25 @@ def publish_version(df: DataFrame, table_root: str, sort_by: tuple[str, ...] = (
     root = table_root.rstrip("/")
     data = df.sortWithinPartitions(*sort_by) if sort_by else df
     data.write.mode("errorifexists").parquet(f"{root}/{version}")
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{root}/{POINTER}")
+    append_entry(df.sparkSession, f"{root}/{VERSIONS}", version=version)
     return version
 
 
+def write_dataset(df: DataFrame, root: str, name: str) -> str:
+    """Replaces dataset ``<root>/<name>`` by a new version; returns its path."""
+    table = f"{root.rstrip('/')}/{name}"
+    return f"{table}/{publish_version(df, table)}"
+
+
+def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Reads every part file of the current version of ``<root>/<name>``."""
+    table = f"{root.rstrip('/')}/{name}"
+    current = read_current(spark, table)
+    if current is None:
+        raise FileNotFoundError(f"dataset {table} has no version")
+    return current
+
+
 def upsert(old: DataFrame | None, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Rows of ``new`` plus rows of ``old`` whose key is not among them."""
     if old is None:
@@ -86,6 +111,56 @@ def upsert_keyed_table(new: DataFrame, table_root: str, keys: tuple[str, ...]) -
     return publish_version(upsert(old, new, keys), table_root, sort_by=keys)
 
 
-def export_csv_lines(df: DataFrame, path: str) -> None:
-    """Writes a one-column text frame as headerless, unquoted CSV lines."""
-    df.select(F.col(df.columns[0]).alias("value")).write.mode("overwrite").text(path)
+def export_csv_lines(df: DataFrame, root: str) -> str:
+    """Writes a one-column text frame as headerless, unquoted CSV lines in a new
+    folder below ``root``; returns that folder."""
+    path = f"{root.rstrip('/')}/{new_version_name()}"
+    df.select(F.col(df.columns[0]).alias("value")).write.mode("errorifexists").text(path)
+    return path
+
+
+# ---- micro-batch outputs -------------------------------------------------------------------
+
+
+def new_attempt_name() -> str:
+    """Name of one attempt at a micro-batch; never mistaken for a number."""
+    return f"a{uuid.uuid4().hex}"
+
+
+def batch_committed(spark: SparkSession, commits_path: str, batch_id: int) -> bool:
+    """True when every output of the micro-batch was written and committed."""
+    commits = read_entries(spark, commits_path)
+    if commits is None:
+        return False
+    return commits.filter(F.col("batch_id") == F.lit(str(batch_id))).limit(1).count() > 0
+
+
+def write_batch_output(df: DataFrame, sink_root: str, batch_id: int, attempt: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Writes one output of a micro-batch attempt to its own new folder."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{sink_root.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+
+
+def commit_batch(spark: SparkSession, commits_path: str, batch_id: int, attempt: str) -> None:
+    append_entry(spark, commits_path, batch_id=str(batch_id), attempt=attempt)
+
+
+def read_committed(spark: SparkSession, sink_root: str, commits_path: str) -> DataFrame | None:
+    """Rows of committed micro-batch attempts only; None before the first commit.
+
+    The commit list has one small entry per micro-batch.
+    """
+    commits = read_entries(spark, commits_path)
+    if commits is None:
+        return None
+    try:
+        rows = spark.read.parquet(sink_root)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    committed = commits.select(F.col("batch_id").cast("long").alias("batch_id"), F.col("attempt").cast("string").alias("attempt"))
+    keyed = rows.withColumn("batch_id", F.col("batch_id").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
+    return keyed.join(committed, ["batch_id", "attempt"], "left_semi")

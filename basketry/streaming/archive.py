@@ -6,7 +6,9 @@ line of uncompressed text under ``year=/month=/day=/hour=`` folders of the
 record's UTC arrival time, every 60 seconds. The file sink commits each batch
 in its metadata log, so a restart never writes a batch twice; because a log
 batch replayed upstream rewrites its files, records are also deduplicated by
-``request_id`` with state kept for a day of arrival time.
+``request_id`` with state kept for a day of arrival time: an attempt of a
+log batch that failed before its commit, and the attempt that replaced it,
+then give one line.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry.settings import prepare_session
 
-LOG_SCHEMA = "request_id string, received_at timestamp, record string, partition_key string, batch_id int"
+LOG_SCHEMA = "request_id string, received_at timestamp, record string, partition_key string, batch_id long, attempt string"
 ARCHIVE_SCHEMA = "line string, year string, month string, day string, hour string"
 DEDUPLICATION_WINDOW = "1 day"
 

@@ -4,8 +4,8 @@ Each micro-batch validates its forms. Accepted forms become request records
 (``request_id`` = form id, ``received_at`` = submission time, ``raw`` = the
 request as JSON), appended to a request log that the request stream can read;
 rejected forms go to a quarantine table with their reason. Outputs of batch N
-are written to ``batch_id=N`` folders, replacing them, so a replayed batch
-neither loses nor repeats rows. Double submits are separate forms.
+go to new ``batch_id=N/attempt=...`` folders and count once the attempt is
+committed, so a replayed batch neither loses nor repeats rows. Double submits are separate forms.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import forms
 from basketry.settings import prepare_session
+from basketry.sources import store
 from basketry.sources.raw import CART_FORMS_SCHEMA
 from basketry.streaming.requests_stream import stream_source_path
 
@@ -41,6 +42,10 @@ class FormSinks:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/_commits"
+
 
 def form_outcomes(batch: DataFrame) -> DataFrame:
     """form_id, accepted, reason and the request text of accepted forms."""
@@ -59,23 +64,33 @@ def form_outcomes(batch: DataFrame) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, sinks: FormSinks) -> None:
-    prepare_session(batch.sparkSession)
-    part = f"batch_id={batch_id}"
+    spark = batch.sparkSession
+    prepare_session(spark)
+    if store.batch_committed(spark, sinks.commits, batch_id):
+        return
+    attempt = store.new_attempt_name()
     judged = form_outcomes(batch).persist()
     try:
-        judged.select("form_id", "accepted", "reason", "request_text").write.mode("overwrite").parquet(
-            f"{sinks.outcomes}/{part}"
-        )
-        judged.filter(F.col("accepted")).select(
+        outcomes = judged.select("form_id", "accepted", "reason", "request_text")
+        store.write_batch_output(outcomes, sinks.outcomes, batch_id, attempt)
+        accepted = judged.filter(F.col("accepted")).select(
             F.col("form_id").alias("request_id"), F.col("submitted_at").alias("received_at"), F.col("request_text").alias("raw")
-        ).write.mode("overwrite").parquet(f"{sinks.request_log}/{part}")
-        judged.filter(~F.col("accepted")).drop("request_text").write.mode("overwrite").parquet(
-            f"{sinks.quarantine}/{part}"
         )
+        store.write_batch_output(accepted, sinks.request_log, batch_id, attempt)
+        store.write_batch_output(judged.filter(~F.col("accepted")).drop("request_text"), sinks.quarantine, batch_id, attempt)
+        store.commit_batch(spark, sinks.commits, batch_id, attempt)
     finally:
         judged.unpersist()
 
 
+def read_output(spark: SparkSession, sinks: FormSinks, path: str) -> DataFrame:
+    """All rows of committed micro-batches in one output folder of the form stream."""
+    rows = store.read_committed(spark, path, sinks.commits)
+    if rows is None:
+        raise FileNotFoundError(f"the form stream has committed no batch into {path}")
+    return rows
+
+
 def start_form_stream(
     spark: SparkSession, source: str, sinks: FormSinks, available_now: bool = False, interval: str = "60 seconds"
 ):

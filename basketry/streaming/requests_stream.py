@@ -16,17 +16,18 @@ micro-batch with ``foreachBatch``:
    model is picked up without a restart;
 4. *event log*: every logged request gets its log record and partition key.
 
-Every output of batch N is written to a ``batch_id=N`` folder, replacing
-it, so a batch replayed after a failure or restart rewrites exactly its own
-output: nothing is lost or repeated. A failed write fails the batch, which
-the query replays from its checkpoint on restart.
+Every output of batch N is written to a new ``batch_id=N/attempt=...``
+folder, and the batch counts only once a commit entry for that attempt is
+appended after all its outputs; readers see committed attempts only. A batch
+replayed after a restart is skipped when it was committed and otherwise
+written again as a new attempt, so nothing is lost, repeated or deleted. A
+failed write fails the batch, which the query replays from its checkpoint.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,21 +80,15 @@ class RequestSinks:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows under a sink folder, or None before its first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/_commits"
 
 
-def new_requests(batch: DataFrame, batch_id: int, answers_path: str) -> DataFrame:
+def new_requests(batch: DataFrame, batch_id: int, sinks: "RequestSinks") -> DataFrame:
     """Earliest copy of each request in the batch, without requests answered before."""
     firsts = requests.first_arrivals(batch)
-    answered = _existing(batch.sparkSession, answers_path)
+    answered = store.read_committed(batch.sparkSession, sinks.answers, sinks.commits)
     if answered is None:
         return firsts
     oldest = firsts.agg(F.min("received_at")).first()[0]
@@ -138,19 +133,20 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
     """Routes, answers and logs one micro-batch; without a list table it only routes."""
     spark = batch.sparkSession
     prepare_session(spark)
-    fresh = new_requests(batch, batch_id, sinks.answers)
+    if store.batch_committed(spark, sinks.commits, batch_id):
+        return
+    attempt = store.new_attempt_name()
+    fresh = new_requests(batch, batch_id, sinks)
     classified = requests.classify_requests(requests.unwrap_envelopes(fresh)).persist()
     try:
-        part = f"batch_id={batch_id}"
         routed = outcomes(classified)
-        routed.write.mode("overwrite").parquet(f"{sinks.outcomes}/{part}")
-        routed.filter(F.col("outcome") == "rejected").withColumnRenamed("reason", "status").write.mode(
-            "overwrite"
-        ).partitionBy("status").parquet(f"{sinks.rejects}/{part}")
+        store.write_batch_output(routed, sinks.outcomes, batch_id, attempt)
+        rejected = routed.filter(F.col("outcome") == "rejected").withColumnRenamed("reason", "status")
+        store.write_batch_output(rejected, sinks.rejects, batch_id, attempt, ("status",))
         if lists_table is None:
-            classified.select(
-                "request_id", "received_at", F.to_date("received_at").alias("received_date")
-            ).write.mode("overwrite").partitionBy("received_date").parquet(f"{sinks.answers}/{part}")
+            seen = classified.select("request_id", "received_at", F.to_date("received_at").alias("received_date"))
+            store.write_batch_output(seen, sinks.answers, batch_id, attempt, ("received_date",))
+            store.commit_batch(spark, sinks.commits, batch_id, attempt)
             return
         user_lists = store.read_current(spark, lists_table)
         answered = answer(classified, user_lists).persist()
@@ -159,14 +155,16 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
             "received_at",
             requests.log_record(F.col("request"), F.col("received_at"), F.col("recommendations")).alias("record"),
         )
-        requests.assign_partition_key(logged).write.mode("overwrite").parquet(f"{sinks.event_log}/{part}")
-        answered.select(
+        store.write_batch_output(requests.assign_partition_key(logged), sinks.event_log, batch_id, attempt)
+        replies = answered.select(
             "request_id",
             "status_code",
             "recommendations",
             "received_at",
             F.to_date("received_at").alias("received_date"),
-        ).write.mode("overwrite").partitionBy("received_date").parquet(f"{sinks.answers}/{part}")
+        )
+        store.write_batch_output(replies, sinks.answers, batch_id, attempt, ("received_date",))
+        store.commit_batch(spark, sinks.commits, batch_id, attempt)
         answered.unpersist()
     finally:
         classified.unpersist()
@@ -191,6 +189,9 @@ def start_request_stream(
     return writer.start()
 
 
-def read_sink(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written to a sink folder of the request stream."""
-    return spark.read.parquet(path)
+def read_sink(spark: SparkSession, sinks: RequestSinks, path: str) -> DataFrame:
+    """All rows of committed micro-batches in one output folder of the request stream."""
+    rows = store.read_committed(spark, path, sinks.commits)
+    if rows is None:
+        raise FileNotFoundError(f"the request stream has committed no batch into {path}")
+    return rows

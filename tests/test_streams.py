@@ -65,26 +65,30 @@ def _run(spark, source, lists, sinks):
 
 def test_request_stream_routes_answers_and_logs_once(spark, stream_setup, tmp_path):
     source, lists, sinks = stream_setup
+
+    def read(path):
+        return requests_stream.read_sink(spark, sinks, path)
+
     spark.createDataFrame(FIRST, REQUESTS_SCHEMA).coalesce(1).write.parquet(str(source / "part1"))
     _run(spark, source / "*", lists, sinks)
     spark.createDataFrame(SECOND, REQUESTS_SCHEMA).coalesce(1).write.parquet(str(source / "part2"))
     _run(spark, source / "*", lists, sinks)
     _run(spark, source / "*", lists, sinks)  # nothing new: adds nothing
 
-    answers = {r["request_id"]: r for r in spark.read.parquet(sinks.answers).collect()}
+    answers = {r["request_id"]: r for r in read(sinks.answers).collect()}
     assert sorted(answers) == ["r1", "r2", "r3", "r4", "r5", "r6"]
-    assert spark.read.parquet(sinks.answers).count() == 6
+    assert read(sinks.answers).count() == 6
     assert answers["r3"]["status_code"] == 500 and answers["r3"]["recommendations"] is None
     assert [e["product_id"] for e in answers["r1"]["recommendations"]] == ["10", "20"]
     assert answers["r2"]["recommendations"] == [] and answers["r4"]["recommendations"] == []
 
-    outcomes = {r["request_id"]: (r["outcome"], r["reason"]) for r in spark.read.parquet(sinks.outcomes).collect()}
+    outcomes = {r["request_id"]: (r["outcome"], r["reason"]) for r in read(sinks.outcomes).collect()}
     assert outcomes["r3"] == ("rejected", "malformed") and outcomes["r4"] == ("rejected", "not_object")
     assert outcomes["r5"] == ("accepted", "no_user_id")
-    rejects = sorted((r["request_id"], r["status"]) for r in spark.read.parquet(sinks.rejects).collect())
+    rejects = sorted((r["request_id"], r["status"]) for r in read(sinks.rejects).collect())
     assert rejects == [("r3", "malformed"), ("r4", "not_object")]
 
-    log = {r["request_id"]: r for r in spark.read.parquet(sinks.event_log).collect()}
+    log = {r["request_id"]: r for r in read(sinks.event_log).collect()}
     assert sorted(log) == ["r1", "r2", "r5", "r6"]
     record = json.loads(log["r1"]["record"])
     assert record["timestamp"] == "2026-03-02T18:59:58.123456"
@@ -106,7 +110,7 @@ def test_routing_only_stream_needs_no_lists(spark, stream_setup):
     source, _, sinks = stream_setup
     spark.createDataFrame(FIRST + SECOND, REQUESTS_SCHEMA).coalesce(1).write.parquet(str(source / "part1"))
     _run(spark, source / "*", None, sinks)
-    outcomes = spark.read.parquet(sinks.outcomes)
+    outcomes = requests_stream.read_sink(spark, sinks, sinks.outcomes)
     assert outcomes.count() == 6
     assert outcomes.filter(F.col("outcome") == "rejected").count() == 2
 
@@ -125,8 +129,8 @@ def test_form_stream_equals_batch(spark, tmp_path):
     sinks = forms_stream.FormSinks(str(tmp_path / "forms_out"))
     for _ in range(2):
         forms_stream.start_form_stream(spark, str(source / "*"), sinks, available_now=True).awaitTermination()
-    got = {r["form_id"]: r for r in spark.read.parquet(sinks.outcomes).collect()}
-    assert len(got) == 5 and spark.read.parquet(sinks.outcomes).count() == 5
+    got = {r["form_id"]: r for r in forms_stream.read_output(spark, sinks, sinks.outcomes).collect()}
+    assert len(got) == 5 and forms_stream.read_output(spark, sinks, sinks.outcomes).count() == 5
     assert [got[f]["reason"] for f in ("f1", "f2", "f3", "f4", "f5")] == [
         None,
         "missing_user_id",
@@ -144,7 +148,19 @@ def test_form_stream_equals_batch(spark, tmp_path):
     assert json.loads(got["f5"]["request_text"])["product_ids"] == [] and json.loads(got["f5"]["request_text"])["event"] is None
     batch = forms.validate_cart_forms(spark.createDataFrame(rows, CART_FORMS_SCHEMA)).select("form_id", "valid").collect()
     assert {r["form_id"]: r["valid"] for r in batch} == {k: v["accepted"] for k, v in got.items()}
-    log = spark.read.parquet(sinks.request_log)
+    log = forms_stream.read_output(spark, sinks, sinks.request_log)
     assert sorted(r["request_id"] for r in log.collect()) == ["f1", "f5"]
-    assert sorted(r["form_id"] for r in spark.read.parquet(sinks.quarantine).collect()) == ["f2", "f3", "f4"]
+    assert sorted(r["form_id"] for r in forms_stream.read_output(spark, sinks, sinks.quarantine).collect()) == ["f2", "f3", "f4"]
     assert os.path.isdir(sinks.checkpoint)
+
+
+def test_uncommitted_attempts_are_invisible_and_replays_skip(spark, stream_setup):
+    source, lists, sinks = stream_setup
+    batch = spark.createDataFrame(FIRST, REQUESTS_SCHEMA)
+    # An attempt that failed before its commit left rows behind.
+    store.write_batch_output(batch.select("request_id"), sinks.outcomes, 0, "afailed")
+    requests_stream.process_batch(batch, 0, sinks, lists)
+    requests_stream.process_batch(batch, 0, sinks, lists)  # a replay of a committed batch
+    outcomes = requests_stream.read_sink(spark, sinks, sinks.outcomes)
+    assert outcomes.count() == 5
+    assert outcomes.filter(F.col("attempt") == "afailed").count() == 0
