@@ -214,3 +214,13 @@ def test_report_text_and_order(spark):
     rows = ranking.recommendation_report(collected).orderBy("rank").collect()
     assert [r["product_name"] for r in rows] == ["B", "D", "A", "C"]
     assert [r["probability_text"] for r in rows] == ["0.500", "0.500", "0.123", "0.063"]
+
+
+def test_purchase_sequence_is_the_same_for_any_bucket_size(tables):
+    def numbers(df):
+        return sorted((r["user_id"], r["product_id"], r["order_id"], r["product_seq_time"]) for r in df.collect())
+
+    whole = numbers(history.purchase_sequence(tables.history, orders_per_bucket=1000))
+    assert numbers(history.purchase_sequence(tables.history, orders_per_bucket=1)) == whole
+    assert numbers(history.purchase_sequence(tables.history, orders_per_bucket=2)) == whole
+    assert [n for u, p, o, n in whole if (u, p) == (1, 10)] == [1, 2, 3]
