@@ -12,8 +12,9 @@ micro-batch with ``foreachBatch``:
    not an object) go to a rejects table partitioned by status, and never
    stop the batch;
 3. *answers*: usable requests get their user's precomputed list, read from
-   the current version of the published list table at every batch, so a new
-   model is picked up without a restart;
+   the current version of the published list table at every batch (only the
+   lists of the batch's users are nested), so a new model is picked up
+   without a restart;
 4. *event log*: every logged request gets its log record and partition key.
 
 Every output of batch N is written to a new ``batch_id=N/attempt=...``
@@ -148,7 +149,8 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
             store.write_batch_output(seen, sinks.answers, batch_id, attempt, ("received_date",))
             store.commit_batch(spark, sinks.commits, batch_id, attempt)
             return
-        user_lists = store.read_current(spark, lists_table)
+        batch_users = classified.filter(F.col("status") == requests.OK).select("user_id").distinct()
+        user_lists = store.read_current(spark, lists_table).join(batch_users, "user_id", "left_semi")
         answered = answer(classified, user_lists).persist()
         logged = answered.filter(F.col("status").isin(*requests.LOGGED_STATUSES)).select(
             "request_id",
