@@ -403,10 +403,12 @@ def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves the current model with its scaler under a new run folder, marks it
     current, and scores the serving rows with the model before and after loading."""
-    _, model, params = _current(spark, data_dir)
+    previous, model, params = _current(spark, data_dir)
     root = _model_root(spark, data_dir)
     run = _new_run_id()
     M.save_run(model, params, root, run)
+    curve = spark.read.parquet(f"{M.run_folder(root, previous)}/curve")
+    curve.write.mode("errorifexists").parquet(f"{M.run_folder(root, run)}/curve")
     M.mark_current(spark, root, run)
     reloaded, _ = M.load_run(spark, root, run)
     serving = _tables(spark, data_dir, reuse=True).serving_subset
