@@ -28,13 +28,17 @@ def union_order_lines(prior_lines: DataFrame, train_lines: DataFrame) -> DataFra
     return prior_lines.unionByName(train_lines)
 
 
-def normalize_reordered(lines: DataFrame) -> DataFrame:
+def normalize_reordered(lines: DataFrame, accept_numeric: bool = False) -> DataFrame:
     """Text reorder flag to 1 ('true' in any case), 0 ('false' in any case) or NULL.
 
     Only the exact words count: '1', '0', padded text and NULL give NULL.
+    Histories that store the flag as 1/0 would then lose every label, so
+    ``accept_numeric`` also reads '1' as 1 and '0' as 0.
     """
     text = F.lower(F.col("reordered").cast("string"))
-    flag = F.when(text == "true", F.lit(1)).when(text == "false", F.lit(0)).cast("int")
+    ones = ("true", "1") if accept_numeric else ("true",)
+    zeros = ("false", "0") if accept_numeric else ("false",)
+    flag = F.when(text.isin(*ones), F.lit(1)).when(text.isin(*zeros), F.lit(0)).cast("int")
     return lines.withColumn("reordered", flag)
 
 

@@ -224,3 +224,27 @@ def test_purchase_sequence_is_the_same_for_any_bucket_size(tables):
     assert numbers(history.purchase_sequence(tables.history, orders_per_bucket=1)) == whole
     assert numbers(history.purchase_sequence(tables.history, orders_per_bucket=2)) == whole
     assert [n for u, p, o, n in whole if (u, p) == (1, 10)] == [1, 2, 3]
+
+
+def test_normalize_reordered_can_accept_numbers(spark):
+    lines = spark.createDataFrame([(1, 1, 1, v) for v in ("1", "0", "TRUE", " 1", None)], LINES_SCHEMA)
+    got = [r["reordered"] for r in history.normalize_reordered(lines, accept_numeric=True).orderBy(F.monotonically_increasing_id()).collect()]
+    assert got == [1, 0, 1, None, None]
+
+
+def test_results_do_not_depend_on_partitioning(spark, raw):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        tables = FeatureTables(raw)
+        results.append(
+            (
+                sorted(tuple(r) for r in tables.user_features.collect()),
+                sorted(tuple(r) for r in tables.product_features.collect()),
+                sorted(tuple(r) for r in history.purchase_sequence(tables.history).collect()),
+                sorted(tuple(r) for r in tables.serving.collect()),
+            )
+        )
+    spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]

@@ -164,3 +164,30 @@ def test_uncommitted_attempts_are_invisible_and_replays_skip(spark, stream_setup
     outcomes = requests_stream.read_sink(spark, sinks, sinks.outcomes)
     assert outcomes.count() == 5
     assert outcomes.filter(F.col("attempt") == "afailed").count() == 0
+
+
+def test_stream_answers_equal_the_batch_results(spark):
+    from basketry import jobs
+    from conftest import data_root
+
+    sf = os.path.join(data_root(), "sf0.001")
+    streamed = {r["request_id"]: r for r in jobs.stream_recommendations(spark, sf).collect()}
+    replies = {r["request_id"]: r for r in jobs.build_responses(spark, sf).collect()}
+    statuses = {r["request_id"]: r["status"] for r in jobs.validate_requests(spark, sf).collect()}
+    lists = {}
+    for r in jobs.precompute_user_top10(spark, sf).collect():
+        lists.setdefault(r["user_id"], []).append((r["rank"], r["product_id"]))
+    users = {r["request_id"]: r["user_id"] for r in jobs.validate_requests(spark, sf).collect()}
+    assert set(streamed) == set(replies)
+    for request_id, row in streamed.items():
+        assert row["status_code"] == replies[request_id]["status_code"]
+        if row["status_code"] == 500:
+            assert row["recommendations"] is None
+            continue
+        got = [e["product_id"] for e in row["recommendations"]]
+        assert len(got) == replies[request_id]["n_recommendations"]
+        if statuses[request_id] == "ok":
+            assert got == [p for _, p in sorted(lists.get(users[request_id], []))]
+        else:
+            assert got == []
+    assert len(jobs.stream_recommendations(spark, sf).collect()) == len(streamed)
