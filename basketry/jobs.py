@@ -19,7 +19,7 @@ from basketry.operators import catalog, datasets, features, forms, history, metr
 from basketry.plans import recommend
 from basketry.plans.features_job import FeatureTables, build_features, write_feature_datasets
 from basketry.plans.model_job import refresh_model
-from basketry.settings import SCALED, prepare_session, workspace
+from basketry.settings import FEATURES, SCALED, prepare_session, workspace
 from basketry.sources import exchange, raw as raw_tables, store
 from basketry.streaming import archive, forms_stream, requests_stream
 
@@ -312,7 +312,7 @@ def union_cart_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id",
         "product_id",
         "position",
-        *datasets.FEATURES,
+        *FEATURES,
         *SCALED,
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketry.operators.features import FEATURE_CTES
 from basketry.operators.history import order_lines, orders_in_set
 from basketry.operators.scaling import Scaler, apply_scaler
-from basketry.settings import FEATURES, PRODUCT_FEATURES, SCALED, SERVING_USER_CAP, USER_FEATURES
+from basketry.settings import FEATURES, SCALED, SERVING_USER_CAP, USER_FEATURES
 
 
 def training_labels(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
@@ -103,24 +103,6 @@ def test_set(raw_test: DataFrame, scaler: Scaler) -> DataFrame:
     return apply_scaler(raw_test, scaler, ("user_id", "order_id", "product_id"))
 
 
-__all__ = [
-    "FEATURES",
-    "PRODUCT_FEATURES",
-    "USER_FEATURES",
-    "training_labels",
-    "attach_features",
-    "training_set",
-    "scaled_training_set",
-    "label_first_matrix",
-    "serving_features",
-    "serving_subset",
-    "select_model_inputs",
-    "test_candidates",
-    "test_set_raw",
-    "test_set",
-]
-
-
 # DuckDB statements of the same results, used by the tests.
 def _filled(alias: str, name: str, kind: str) -> str:
     return f"coalesce({alias}.{name}, 0)::{kind} AS {name}"
