@@ -48,6 +48,7 @@ def start_archive(
     writer = (
         archive_lines(unique)
         .writeStream.format("text")
+        .option("compression", "none")
         .partitionBy("year", "month", "day", "hour")
         .option("checkpointLocation", checkpoint)
     )
