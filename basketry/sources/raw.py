@@ -94,19 +94,9 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema.
-
-    Parquet files carry their own schema, which is checked against the
-    declared one (a metadata-only read of the footer). CSV files are read
-    with a header and the declared schema in FAILFAST mode. Only the declared
-    columns are returned, so later projections prune the scan.
-    """
+def check_schema(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a stored table, or SchemaMismatch naming every problem."""
     schema = SCHEMAS[name]
-    path = table_path(data_dir, name, fmt)
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
-    df = spark.read.parquet(path)
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in schema.fields:
@@ -124,6 +114,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema.
+
+    ``fmt`` is "parquet" or "csv" for files ``<data_dir>/<name>.<fmt>``, or
+    "table" for a catalog table ``<data_dir>.<name>`` (``data_dir`` naming the
+    database). Parquet files and catalog tables carry their own schema, which
+    is checked against the declared one (metadata only). CSV files are read
+    with a header and the declared schema in FAILFAST mode. Only the declared
+    columns are returned, so later projections prune the scan.
+    """
+    if fmt == "csv":
+        schema = SCHEMAS[name]
+        path = table_path(data_dir, name, fmt)
+        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    if fmt == "table":
+        return check_schema(spark.table(f"{data_dir}.{name}"), name)
+    return check_schema(spark.read.parquet(table_path(data_dir, name, fmt)), name)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The six tables of the order history."""
@@ -137,7 +146,8 @@ class RawTables:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> RawTables:
-    """Load the six order-history tables by name; any missing table fails."""
+    """Load the six order-history tables by name (files or catalog tables); any
+    missing table fails."""
     return RawTables(
         orders=read_table(spark, data_dir, "shop_orders", fmt),
         prior_lines=read_table(spark, data_dir, "order_products__prior", fmt),

@@ -41,9 +41,14 @@ def start_archive(
     checkpoint: str,
     available_now: bool = False,
     interval: str = "60 seconds",
+    files_per_trigger: int | None = None,
 ):
+    """Starts the archive; ``available_now`` archives what exists and stops."""
     prepare_session(spark)
-    log = spark.readStream.schema(LOG_SCHEMA).parquet(log_path)
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    log = reader.parquet(log_path)
     unique = log.withWatermark("received_at", DEDUPLICATION_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
     writer = (
         archive_lines(unique)

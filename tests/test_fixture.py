@@ -248,3 +248,25 @@ def test_results_do_not_depend_on_partitioning(spark, raw):
         )
     spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_missing_or_mistyped_columns_fail_the_load(spark, tmp_path):
+    from basketry.sources.raw import SchemaMismatch, read_table
+
+    folder = tmp_path / "bad"
+    spark.createDataFrame([(1, "x")], "order_id long, product_id string").write.parquet(str(folder / "order_products__prior.parquet"))
+    with pytest.raises(SchemaMismatch, match="product_id is string.*add_to_cart_order is missing"):
+        read_table(spark, str(folder), "order_products__prior")
+    with pytest.raises(Exception):
+        read_table(spark, str(folder), "products")
+
+
+def test_catalog_tables_load_like_files(spark, raw):
+    from basketry.sources.raw import read_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS basketry_load_check")
+    raw.aisles.write.mode("errorifexists").saveAsTable("basketry_load_check.aisles")
+    assert sorted(tuple(r) for r in read_table(spark, "basketry_load_check", "aisles", fmt="table").collect()) == [
+        (1, "fruit"),
+        (2, "chilled"),
+    ]
