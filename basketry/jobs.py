@@ -54,45 +54,55 @@ def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both line tables stacked by column name, every row kept as stored."""
     raw = _raw(spark, data_dir)
     return history.union_order_lines(raw.prior_lines, raw.train_lines)
 
 
 def normalize_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stacked line with its text reorder flag as 1, 0 or NULL."""
     raw = _raw(spark, data_dir)
     return history.normalize_reordered(history.union_order_lines(raw.prior_lines, raw.train_lines))
 
 
 def clean_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order, the gap renamed days_since_prior_order with NULL as 0."""
     return history.clean_order_gaps(_raw(spark, data_dir).orders)
 
 
 def split_eval_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order labelled prior, train or test by exact match of eval_set."""
     return history.split_eval_sets(_raw(spark, data_dir).orders)
 
 
 def prior_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase-history fact table: every line of every prior order."""
     return _tables(spark, data_dir).history
 
 
 def flag_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History lines with the reorder and repeat-order flags."""
     return history.flag_order_lines(_tables(spark, data_dir).history)
 
 
 def purchase_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History lines numbered per user and product in history order."""
     return history.purchase_sequence(_tables(spark, data_dir).history)
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (user, product) pair ever bought in prior orders, once."""
     return _tables(spark, data_dir).candidate_pairs
 
 
 def exclude_train_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History lines without those of any user's train order."""
     tables = _tables(spark, data_dir)
     return history.exclude_train_orders(tables.history, tables.raw.orders)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load audit: row counts of the raw tables and of the history."""
     return _tables(spark, data_dir).audit
 
 
@@ -100,26 +110,32 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: highest order number, total and mean gap over prior orders."""
     return features.user_order_stats(_raw(spark, data_dir).orders)
 
 
 def user_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: history lines with a product and distinct products."""
     return features.user_basket_stats(_tables(spark, data_dir).pairs_history)
 
 
 def user_reorder_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: reordered lines over lines of repeat orders."""
     return features.user_reorder_ratio(_tables(spark, data_dir).pairs_history)
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six user features."""
     return _tables(spark, data_dir).user_features
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four product features."""
     return _tables(spark, data_dir).product_features
 
 
 def user_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and product: lines, first and last order number, mean cart position."""
     tables = _tables(spark, data_dir)
     return features.user_product_stats(history.exclude_train_orders(tables.history, tables.raw.orders))
 
@@ -136,23 +152,28 @@ def product_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled row per product line of a train order."""
     return _tables(spark, data_dir).labels
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training labels with the ten features, NULLs as 0."""
     return _tables(spark, data_dir).training_set
 
 
 def test_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test order expanded to the products its user bought before."""
     tables = _tables(spark, data_dir)
     return datasets.test_candidates(tables.raw.orders, tables.candidate_pairs)
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of each feature over the training set."""
     return _tables(spark, data_dir).scaler_statistics
 
 
 def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set standardised with the fitted scaler."""
     return _tables(spark, data_dir, reuse=True).scaled_train
 
 
@@ -165,6 +186,7 @@ def label_first_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set standardised with population deviation."""
     tables = _tables(spark, data_dir, reuse=True)
     scaler = scaling.fit_scaler(tables.training_set, population=True)
     return datasets.scaled_training_set(tables.training_set, scaler)
@@ -179,14 +201,17 @@ def export_scaler_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every historical pair with its ten scaled features, all users."""
     return _tables(spark, data_dir, reuse=True).serving
 
 
 def serving_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving rows of users below the serving cap."""
     return _tables(spark, data_dir, reuse=True).serving_subset
 
 
 def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving rows checked for, and projected to, the model's inputs."""
     return datasets.select_model_inputs(_tables(spark, data_dir, reuse=True).serving_subset)
 
 
@@ -203,6 +228,7 @@ def test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_dataset_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes train_scaled and user_product_features, then reads train_scaled back."""
     tables = _tables(spark, data_dir, reuse=True)
     return write_feature_datasets(tables, f"{workspace(spark, data_dir)}/features")
 
@@ -226,6 +252,7 @@ def _fixed_user_lists(spark: SparkSession, data_dir: str) -> tuple[FeatureTables
 
 
 def top_k_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per served user, the ten best past products by the fixed scorer."""
     scored = ranking.fixed_scorer(_tables(spark, data_dir, reuse=True).serving_subset)
     return ranking.top_k_products(scored.select("user_id", "product_id", "probability")).select(
         "user_id", "rank", "product_id", "probability"
@@ -233,6 +260,7 @@ def top_k_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed scorer's ten best products per user, with names."""
     return _fixed_user_lists(spark, data_dir)[1]
 
 
@@ -243,18 +271,22 @@ def _collected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable request with its user's ranked, named list."""
     return _collected(spark, data_dir).select("request_id", "user_id", "recommendations")
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report row per list entry: rank, names and a three-decimal score."""
     return ranking.recommendation_report(_collected(spark, data_dir))
 
 
 def eval_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log loss of the fixed scorer on the training rows."""
     return metrics.eval_logloss(ranking.fixed_scorer(_tables(spark, data_dir, reuse=True).scaled_train))
 
 
 def eval_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of the fixed scorer on the training rows."""
     return metrics.eval_auc(ranking.fixed_scorer(_tables(spark, data_dir, reuse=True).scaled_train))
 
 
@@ -262,25 +294,30 @@ def eval_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request: envelope unwrapped, earliest arrival kept."""
     prepare_session(spark)
     return requests.parse_requests(raw_tables.read_table(spark, data_dir, "api_requests"))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's status, user id and event."""
     return requests.validate_requests(_requests(spark, data_dir))
 
 
 def explode_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cart entry of every usable request."""
     return requests.explode_cart(_requests(spark, data_dir))
 
 
 def lookup_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every serving row of each usable request's user."""
     serving = _tables(spark, data_dir, reuse=True).serving_subset
     usable = requests.usable_requests(_requests(spark, data_dir))
     return requests.lookup_user_candidates(usable, serving).select("request_id", "user_id", "product_id")
 
 
 def lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product metadata of the distinct products that carts name."""
     raw = _raw(spark, data_dir)
     keys = requests.explode_cart(_requests(spark, data_dir)).select("product_id").distinct()
     metadata = catalog.product_metadata(raw.products, raw.aisles, raw.departments)
@@ -288,6 +325,7 @@ def lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw features of every cart entry with a product id, NULLs kept."""
     tables = _tables(spark, data_dir)
     cart = requests.explode_cart(_requests(spark, data_dir))
     return requests.cart_features(cart, tables.user_features, tables.product_features)
@@ -301,6 +339,7 @@ def scale_from_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_cart_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History candidates with scaled features plus cart rows with raw features."""
     tables = _tables(spark, data_dir, reuse=True)
     classified = _requests(spark, data_dir)
     history_rows = requests.lookup_user_candidates(requests.usable_requests(classified), tables.serving_subset)
@@ -318,16 +357,19 @@ def union_cart_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's status code, number of recommendations, logged flag and error."""
     serving = _tables(spark, data_dir, reuse=True).serving_subset
     return requests.build_responses(_requests(spark, data_dir), serving)
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log record of every logged request."""
     collected = _collected(spark, data_dir)
     return requests.enrich_events(_requests(spark, data_dir), collected).select("request_id", "record")
 
 
 def assign_partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log records with their MD5-based partition key."""
     return requests.assign_partition_key(enrich_events(spark, data_dir))
 
 
@@ -335,10 +377,12 @@ def assign_partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_cart_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cart form's validity and reason."""
     return forms.validate_cart_forms(_forms(spark, data_dir)).select("form_id", "valid", "reason")
 
 
 def build_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid cart form as a cart-event request."""
     return forms.build_cart_events(forms.validate_cart_forms(_forms(spark, data_dir)))
 
 
@@ -346,6 +390,7 @@ def build_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text scores of an external model attached to candidates, with a status per user."""
     pairs = _tables(spark, data_dir).candidate_pairs
     scores = raw_tables.read_table(spark, data_dir, "endpoint_scores")
     return exchange.attach_predictions(pairs, scores)
@@ -380,22 +425,26 @@ def _current(spark: SparkSession, data_dir: str):
 
 
 def train_reorder_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with the current model's reorder probability."""
     _, model, _ = _current(spark, data_dir)
     scaled = _tables(spark, data_dir, reuse=True).scaled_train
     return M.score(model, scaled, ("user_id", "product_id", "reordered"))
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model's holdout loss per round, with the chosen round marked."""
     run, _, _ = _current(spark, data_dir)
     return spark.read.parquet(f"{M.run_folder(_model_root(spark, data_dir), run)}/curve")
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving rows with the current model's reorder probability."""
     _, model, _ = _current(spark, data_dir)
     return M.score(model, _tables(spark, data_dir, reuse=True).serving_subset, ("user_id", "product_id"))
 
 
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows with the current model's reorder probability."""
     _, model, _ = _current(spark, data_dir)
     return M.score(model, test_set(spark, data_dir), ("user_id", "order_id", "product_id"))
 
@@ -418,6 +467,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the feature job and returns the serving rows it published."""
     _, published = build_features(_raw(spark, data_dir), f"{workspace(spark, data_dir)}/features")
     return published
 
@@ -436,14 +486,17 @@ def _model_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precompute_user_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes and returns every served user's ten recommendations from the current model."""
     return _model_user_lists(spark, data_dir)
 
 
 def recommend_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable request answered with its user's ten recommendations."""
     return recommend.recommend_top10(_requests(spark, data_dir), _model_user_lists(spark, data_dir))
 
 
 def recommend_with_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable request answered from its user's history plus its cart."""
     _, model, params = _current(spark, data_dir)
     tables = _tables(spark, data_dir, reuse=True)
     classified = _requests(spark, data_dir)
@@ -484,16 +537,19 @@ def _run_request_stream(spark: SparkSession, data_dir: str, answer: bool = True)
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the request stream; every request's status code and recommendations."""
     sinks = _run_request_stream(spark, data_dir)
     return requests_stream.read_sink(spark, sinks, sinks.answers).select("request_id", "status_code", "recommendations")
 
 
 def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the request stream; the event log's records and partition keys."""
     sinks = _run_request_stream(spark, data_dir)
     return requests_stream.read_sink(spark, sinks, sinks.event_log).select("request_id", "partition_key", "record")
 
 
 def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the request stream and the archive; every archived line with its hour folders."""
     sinks = _run_request_stream(spark, data_dir)
     root = f"{workspace(spark, data_dir)}/streams/archive"
     query = archive.start_archive(spark, sinks.event_log, f"{root}/files", f"{root}/_checkpoint", available_now=True)
@@ -502,11 +558,13 @@ def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_failed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the routing stream; every request's outcome and reason."""
     sinks = _run_request_stream(spark, data_dir, answer=False)
     return requests_stream.read_sink(spark, sinks, sinks.outcomes).select("request_id", "outcome", "reason", "raw")
 
 
 def ingest_cart_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the cart-form stream; every form's outcome and request text."""
     prepare_session(spark)
     sinks = forms_stream.FormSinks(f"{workspace(spark, data_dir)}/streams/forms")
     query = forms_stream.start_form_stream(spark, f"{data_dir.rstrip('/')}/cart_forms.parquet", sinks, available_now=True)
