@@ -1,4 +1,4 @@
-"""Operators on a ten-order history whose expected values are worked out by hand.
+"""Operators on a ten-order history, made up for the test, whose expected values are worked out by hand.
 
 Lines are listed per order as product:reordered. User 5000 has one prior
 order (zero divisor of the reorder ratio), user 4 and product 50 have no
