@@ -56,13 +56,18 @@ class FeatureTables:
     def candidate_pairs(self) -> DataFrame:
         return self.pairs_history.filter("product_id IS NOT NULL").select("user_id", "product_id")
 
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """Feature tables are read by the scaler fit and again by the outputs;
+        where both run, they are kept after their first computation."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.checkpoint_pairs else df
+
     @cached_property
     def user_features(self) -> DataFrame:
-        return features.user_features(self.raw.orders, self.pairs_history)
+        return self._kept(features.user_features(self.raw.orders, self.pairs_history))
 
     @cached_property
     def product_features(self) -> DataFrame:
-        return features.product_features(self.pairs_history)
+        return self._kept(features.product_features(self.pairs_history))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -109,9 +114,10 @@ class FeatureTables:
         return table_row_counts(self.raw, self.history)
 
     def release(self) -> None:
-        """Frees the kept lines once every job that reads them has run."""
-        if "lines" in self.__dict__:
-            self.lines.unpersist()
+        """Frees the kept tables once every job that reads them has run."""
+        for name in ("lines", "user_features", "product_features"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
 
 @dataclass(frozen=True)
