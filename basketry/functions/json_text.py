@@ -22,7 +22,7 @@ def with_strict_json(df: DataFrame, text: str, target: str) -> DataFrame:
 
     A JSON ``null`` gives a variant null (kind 'VOID'), not SQL NULL. The
     wrapped text is parsed once into its own column, which later expressions
-    reference instead of repeating the parse.
+    refer to instead of repeating the parse.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("\n," + _MARKER_JSON + "]")))
     scratch = f"_{target}_wrapped"

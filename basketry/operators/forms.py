@@ -78,7 +78,7 @@ VALIDATE_CART_FORMS_SQL = f"""
 WITH trimmed AS (
   SELECT form_id, {_trimmed_sql('user_id_text')} AS u, {_trimmed_sql('product_ids_text')} AS p FROM cart_forms
 ),
-judged AS (
+checked AS (
   SELECT form_id,
          CASE WHEN coalesce(u, '') = '' THEN '{MISSING_USER_ID}'
               WHEN NOT regexp_full_match(u, '[0-9]+') THEN '{INVALID_USER_ID}'
@@ -86,4 +86,4 @@ judged AS (
          END AS reason
   FROM trimmed
 )
-SELECT form_id, reason IS NULL AS valid, reason FROM judged"""
+SELECT form_id, reason IS NULL AS valid, reason FROM checked"""

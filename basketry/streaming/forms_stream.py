@@ -69,18 +69,18 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: FormSinks) -> None:
     if store.batch_committed(spark, sinks.commits, batch_id):
         return
     attempt = store.new_attempt_name()
-    judged = form_outcomes(batch).persist()
+    checked = form_outcomes(batch).persist()
     try:
-        outcomes = judged.select("form_id", "accepted", "reason", "request_text")
+        outcomes = checked.select("form_id", "accepted", "reason", "request_text")
         store.write_batch_output(outcomes, sinks.outcomes, batch_id, attempt)
-        accepted = judged.filter(F.col("accepted")).select(
+        accepted = checked.filter(F.col("accepted")).select(
             F.col("form_id").alias("request_id"), F.col("submitted_at").alias("received_at"), F.col("request_text").alias("raw")
         )
         store.write_batch_output(accepted, sinks.request_log, batch_id, attempt)
-        store.write_batch_output(judged.filter(~F.col("accepted")).drop("request_text"), sinks.quarantine, batch_id, attempt)
+        store.write_batch_output(checked.filter(~F.col("accepted")).drop("request_text"), sinks.quarantine, batch_id, attempt)
         store.commit_batch(spark, sinks.commits, batch_id, attempt)
     finally:
-        judged.unpersist()
+        checked.unpersist()
 
 
 def read_output(spark: SparkSession, sinks: FormSinks, path: str) -> DataFrame:
