@@ -43,6 +43,8 @@ CASES = {
     "eval_logloss": (jobs.eval_logloss, ranking.EVAL_LOGLOSS_SQL),
     "eval_auc": (jobs.eval_auc, ranking.EVAL_AUC_SQL),
     "table_row_counts": (jobs.table_row_counts, raw.TABLE_ROW_COUNTS_SQL),
+    "feature_dataset_roundtrip": (jobs.feature_dataset_roundtrip, datasets.LABEL_FIRST_MATRIX_SQL),
+    "build_features": (jobs.build_features_job, datasets.SERVING_SUBSET_SQL),
     "validate_cart_forms": (jobs.validate_cart_forms, forms.VALIDATE_CART_FORMS_SQL),
     "attach_predictions": (jobs.attach_predictions, exchange.ATTACH_PREDICTIONS_SQL),
 }
