@@ -149,8 +149,11 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
             store.write_batch_output(seen, sinks.answers, batch_id, attempt, ("received_date",))
             store.commit_batch(spark, sinks.commits, batch_id, attempt)
             return
+        published = store.read_current(spark, lists_table)
+        if published is None:
+            raise FileNotFoundError(f"no recommendation lists are published in {lists_table}")
         batch_users = classified.filter(F.col("status") == requests.OK).select("user_id").distinct()
-        user_lists = store.read_current(spark, lists_table).join(batch_users, "user_id", "left_semi")
+        user_lists = published.join(batch_users, "user_id", "left_semi")
         answered = answer(classified, user_lists).persist()
         logged = answered.filter(F.col("status").isin(*requests.LOGGED_STATUSES)).select(
             "request_id",

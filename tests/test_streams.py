@@ -191,3 +191,11 @@ def test_stream_answers_equal_the_batch_results(spark):
         else:
             assert got == []
     assert len(jobs.stream_recommendations(spark, sf).collect()) == len(streamed)
+
+
+def test_missing_lists_fail_the_batch_without_a_commit(spark, stream_setup, tmp_path):
+    _, _, sinks = stream_setup
+    batch = spark.createDataFrame(FIRST, REQUESTS_SCHEMA)
+    with pytest.raises(FileNotFoundError):
+        requests_stream.process_batch(batch, 0, sinks, str(tmp_path / "no_lists"))
+    assert not store.batch_committed(spark, sinks.commits, 0)
