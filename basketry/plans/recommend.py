@@ -10,13 +10,14 @@ only the history's own top ten can survive, so only those join the cart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import catalog, ranking
 from basketry.operators.requests import usable_requests
 from basketry.operators.scaling import scale_from_saved_params
 from basketry.settings import FEATURES, TOP_K
+from basketry.sources import store
 
 LIST_COLUMNS = ("rank", "product_id", "probability", "product_name", "department", "aisle")
 
@@ -71,3 +72,15 @@ def recommend_with_cart(
     return ranked_and_named(candidates.select("request_id", "user_id", "product_id", "probability"), metadata, ("request_id", "user_id"), k).select(
         "request_id", "user_id", *LIST_COLUMNS
     )
+
+
+def lists_for_users(spark: SparkSession, lists_table: str, user_ids: list[int]) -> DataFrame:
+    """The published lists of a few users, read by key.
+
+    The list table is written sorted by user, so the filter reaches the
+    Parquet scan and skips the row groups whose user range excludes the keys.
+    """
+    lists = store.read_current(spark, lists_table)
+    if lists is None:
+        raise FileNotFoundError(f"no recommendation lists are published in {lists_table}")
+    return lists.filter(F.col("user_id").isin(*user_ids)).orderBy("user_id", "rank")

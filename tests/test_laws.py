@@ -102,3 +102,20 @@ def test_model_recommendation_laws(spark):
     for r in with_cart:
         by_request.setdefault(r["request_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in by_request.values())
+
+
+def test_lists_for_users_filter_at_the_scan(spark, tmp_path):
+    from basketry.plans.recommend import lists_for_users
+    from basketry.sources import store
+
+    rows = [(u, r, str(100 + r), 1.0 / r, "n", "d", "a") for u in range(50) for r in range(1, 4)]
+    table = str(tmp_path / "lists")
+    store.publish_version(
+        spark.createDataFrame(rows, "user_id long, rank int, product_id string, probability double, product_name string, department string, aisle string"),
+        table,
+        sort_by=("user_id", "rank"),
+    )
+    got = lists_for_users(spark, table, [7, 8])
+    assert [(r["user_id"], r["rank"]) for r in got.collect()] == [(7, 1), (7, 2), (7, 3), (8, 1), (8, 2), (8, 3)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(user_id, [7,8])" in plan
