@@ -61,11 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
     Jobs write their datasets, model runs and stream checkpoints below it. A
-    cluster must name it. A local session without one gets a fresh folder of
+    cluster must name it (as a setting or with ``setCheckpointDir``). A local session without one gets a fresh folder of
     its own, which also becomes the session's checkpoint folder.
     """
-    conf = spark.sparkContext.getConf()
-    configured = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+    )
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -81,7 +85,12 @@ def shared_dir(spark: SparkSession) -> str:
 _LOCAL_DIRS: dict[int, str] = {}
 
 
+# Version of the folder layout below a workspace; a new layout starts a new
+# workspace instead of reading folders written in another layout.
+WORKSPACE_LAYOUT = "layout1"
+
+
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """Folder for the datasets and models derived from one input folder."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/basketry/{digest}"
+    return f"{shared_dir(spark)}/basketry/{WORKSPACE_LAYOUT}/{digest}"
