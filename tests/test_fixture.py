@@ -233,6 +233,10 @@ def test_normalize_reordered_can_accept_numbers(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark, raw):
+    def rounded(rows):
+        # Sums of doubles depend on the order partitions are combined in, by a last bit at most.
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     for partitions in ("3", "11"):
@@ -240,10 +244,10 @@ def test_results_do_not_depend_on_partitioning(spark, raw):
         tables = FeatureTables(raw)
         results.append(
             (
-                sorted(tuple(r) for r in tables.user_features.collect()),
-                sorted(tuple(r) for r in tables.product_features.collect()),
-                sorted(tuple(r) for r in history.purchase_sequence(tables.history).collect()),
-                sorted(tuple(r) for r in tables.serving.collect()),
+                rounded(tables.user_features.collect()),
+                rounded(tables.product_features.collect()),
+                rounded(history.purchase_sequence(tables.history).collect()),
+                rounded(tables.serving.collect()),
             )
         )
     spark.conf.set("spark.sql.shuffle.partitions", previous)
