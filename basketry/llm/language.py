@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import read_table
+from basketry.llm.tables import read_table, texts_of
 
 PROFILE_SIZE = 400
 LONGEST_GRAM = 3
@@ -135,9 +135,9 @@ def identify_languages(docs: DataFrame, learned_documents: int = LEARNED_DOCUMEN
     table gives an empty result; other columns are ignored.
     """
     held_out = fold(F.col("doc_id"), 4) == 2
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
+    rows = texts_of(docs, held_out=F.coalesce(held_out, F.lit(False)), lang=F.col("lang").cast("string"))
     labelled = rows.filter("not held_out and lang is not null and text is not null")
-    return predict(rows.drop("lang"), learn_profiles(sample(labelled, learned_documents)))
+    return predict(rows.select("doc_id", "held_out", "text"), learn_profiles(sample(labelled, learned_documents)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import read_table, stored, text_slices
+from basketry.llm.tables import read_table, stored, text_slices, texts_of
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -133,8 +133,7 @@ def judge_documents(
     rules fail or the words left are too few.
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("host"), F.col("text").cast("string").alias("text"))
-    scanned = stored(rows.mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id()))
+    scanned = stored(texts_of(docs, host=source).mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id()))
     lines = scanned.select("row", "host", F.inline("lines"))
     hosts = scanned.groupBy("host").agg(F.count("*").alias("host_documents"))
     common = stored(boilerplate_lines(lines, hosts, max_line_documents, max_line_share))

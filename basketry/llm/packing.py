@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import read_table, stored
+from basketry.llm.tables import read_table, stored, texts_of
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -102,8 +102,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
             names = [column.split()[0] for column in _PIECES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)], names=names)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(cut, _PIECES)
+    return texts_of(docs).mapInArrow(cut, _PIECES)
 
 
 def best_filling(prices: np.ndarray, capacity: int) -> list[int]:

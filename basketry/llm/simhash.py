@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
-from basketry.llm.tables import read_table, stored, text_slices
+from basketry.llm.tables import read_table, stored, text_slices, texts_of
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -64,8 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 bits = [fingerprint(shingle_hashes(text, shingle_words)) for text in texts]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.int64())], names=["doc_id", "bits"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, bits long")
+    return texts_of(docs).mapInArrow(scan, "doc_id long, bits long")
 
 
 def block_masks(max_distance: int = MAX_DISTANCE, spare: int = SPARE_BLOCKS) -> list[int]:

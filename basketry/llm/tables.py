@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.settings import shared_dir
 
@@ -19,11 +20,21 @@ _PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A corpus table; Python workers then import this package from where the driver has it."""
-    spark.sparkContext.environment.setdefault("PYTHONPATH", _PACKAGE_ROOT)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Python workers import this package from where the driver has it."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", _PACKAGE_ROOT)
+
+
+def texts_of(docs: DataFrame, **others: Column) -> DataFrame:
+    """The columns doc_id and text of ``docs``, and ``others``, under types the operators rely on."""
+    let_workers_import(docs.sparkSession)
+    more = [column.alias(name) for name, column in others.items()]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` as a new table below ``spark.checkpoint.dir`` and reads it back.
 

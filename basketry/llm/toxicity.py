@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.language import fold, sample
-from basketry.llm.tables import read_table
+from basketry.llm.tables import read_table, texts_of
 
 WORD = re.compile(r"[^\W\d_]+")
 # Words of a line that form one chain; longer lines continue in the next chain.
@@ -214,7 +214,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     gives an empty result; other columns are ignored.
     """
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
+    rows = texts_of(docs, held_out=held_out)
     marked = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     model = train(rows.filter("not held_out").join(marked, "doc_id").select("doc_id", "text", "toxic"))
 

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import read_table, stored
+from basketry.llm.tables import let_workers_import, read_table, stored
 from basketry.settings import shared_dir
 
 ARCHIVE_BYTES = 64 << 20
@@ -146,6 +146,7 @@ def read_records(index: DataFrame, root: str) -> DataFrame:
             names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=names)
 
+    let_workers_import(index.sparkSession)
     wanted = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
     return wanted.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
