@@ -14,7 +14,9 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,13 @@ STEP = 0.5
 RATE = 0.05
 LONG_FIRST = 1.3
 # Words whose ids a task remembers between documents.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
+
+
+# Byte-level vocabularies write bytes as characters: printable ones as themselves, the others from 256 on.
+_BYTE_NAMES = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+# Letters whose lower case depends on their neighbours or takes two characters.
+_UNUSUAL = frozenset("\u03a3\u0130")
 
 
 class WordTokenizer:
@@ -57,11 +65,26 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         if "<|" in word:
             return self._encode(word)
+        letters = word.rstrip(".,")
+        if letters.isalpha() and (letters.isascii() or (is_normalized("NFC", letters) and not _UNUSUAL.intersection(letters))):
+            return self._letters(letters.lower()) + self._stops(word[len(letters) :])
         normal = self._tokenizer.normalizer.normalize_str(word)
         model = self._tokenizer.model
         parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
         return np.array([token.id for part, _ in parts for token in model.tokenize(part)], "<u4").tobytes()
 
+    def _letters(self, letters: str) -> bytes:
+        """Ids of plain lower-case letters, which are one part for the model however they end."""
+        if letters not in self._known:
+            part = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_NAMES)
+            self._known[letters] = array("I", [token.id for token in self._tokenizer.model.tokenize(part)]).tobytes()
+        return self._known[letters]
+
+    def _stops(self, stops: str) -> bytes:
+        if stops not in self._known:
+            self._known[stops] = self._encode(stops)
+        return self._known[stops]
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
