@@ -66,9 +66,16 @@ def integer_value(value: Column) -> Column:
     return F.when(kind(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
+def integer_text(value: Column) -> Column:
+    """The decimal text of a JSON integer, also beyond bigint range (up to 38 digits); NULL for any other kind."""
+    wide = F.try_variant_get(value, "$", "decimal(38,0)")
+    beyond = kind(value).rlike(r"^DECIMAL\([0-9]+,0\)\z") & (wide != wide.try_cast("bigint")).isNull()
+    return F.when(kind(value) == "BIGINT", F.try_variant_get(value, "$", "string")).when(beyond, wide.cast("string"))
+
+
 def digits_value(text: Column) -> Column:
     """The bigint of a text made of ASCII digits only; NULL otherwise or out of range."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def array_items(value: Column) -> Column:

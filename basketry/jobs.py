@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.ml import model as M
 from basketry.operators import catalog, datasets, features, forms, history, metrics, ranking, requests, scaling
@@ -38,11 +38,11 @@ def _tables(spark: SparkSession, data_dir: str, reuse: bool = False) -> FeatureT
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classified requests, kept after parsing: later filters on the status would
+    """Classified requests, checkpointed after parsing: later filters on the status would
     otherwise be pushed into the parse and repeat it."""
     prepare_session(spark)
     parsed = requests.parse_requests(raw_tables.read_table(spark, data_dir, "api_requests"))
-    return requests.classify_requests(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    return requests.classify_requests(parsed).checkpoint(eager=True)
 
 
 def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +193,9 @@ def scale_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_scaler_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the scaler parameter table and reads it back; a failed write fails the job."""
+    """Writes the scaler parameter table next to the models and reads it back; a failed write fails the job."""
     tables = _tables(spark, data_dir)
-    root = workspace(spark, data_dir)
+    root = _model_root(spark, data_dir)
     store.write_dataset(tables.scaler_params, root, "scaler")
     return store.read_dataset(spark, root, "scaler")
 
@@ -215,16 +215,55 @@ def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.select_model_inputs(_tables(spark, data_dir, reuse=True).serving_subset)
 
 
-def test_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the raw and the scaled test rows as datasets; returns the scaled rows."""
-    tables = _tables(spark, data_dir, reuse=True)
+def _write_test_sets(spark: SparkSession, data_dir: str, tables: FeatureTables) -> tuple[DataFrame, DataFrame]:
+    """Writes the raw and the scaled test rows as datasets and reads both back."""
     raw_rows = datasets.test_set_raw(
         datasets.test_candidates(tables.raw.orders, tables.candidate_pairs), tables.user_features, tables.product_features
     )
     root = f"{workspace(spark, data_dir)}/features"
     store.write_dataset(raw_rows, root, "test")
     store.write_dataset(datasets.test_set(store.read_dataset(spark, root, "test"), tables.scaler), root, "test_scaled")
-    return store.read_dataset(spark, root, "test_scaled")
+    return store.read_dataset(spark, root, "test"), store.read_dataset(spark, root, "test_scaled")
+
+
+def test_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled test rows, scaled with the training scaler."""
+    return _write_test_sets(spark, data_dir, _tables(spark, data_dir, reuse=True))[1]
+
+
+def write_test_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the raw and the scaled test rows as two datasets; the rows of both as read back."""
+    raw_rows, scaled = _write_test_sets(spark, data_dir, _tables(spark, data_dir, reuse=True))
+    plain = [F.col(name).cast("double").alias(name) for name in FEATURES]
+    own = [F.col(name).alias(feature) for name, feature in zip(SCALED, FEATURES)]
+    no_id = F.lit(None).cast("bigint")
+    return raw_rows.select(F.lit("test").alias("dataset"), "user_id", "product_id", *plain).union(
+        scaled.select(F.lit("test_scaled").alias("dataset"), no_id.alias("user_id"), no_id.alias("product_id"), *own)
+    )
+
+
+def _publish(spark: SparkSession, data_dir: str, rows: DataFrame, name: str, key: str) -> DataFrame:
+    """Upserts rows into a keyed table and reads the published table back."""
+    root = f"{workspace(spark, data_dir)}/tables/{name}"
+    store.upsert_keyed_table(rows, root, (key,))
+    return store.read_current(spark, root)
+
+
+def publish_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every user's six features as a table keyed by user, for lookups at request time."""
+    return _publish(spark, data_dir, _tables(spark, data_dir).user_features, "user_features", "user_id")
+
+
+def publish_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every product's four features as a table keyed by product, for lookups at request time."""
+    return _publish(spark, data_dir, _tables(spark, data_dir).product_features, "product_features", "product_id")
+
+
+def write_user_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the statistics of every user and product pair as a dataset, replacing it, and reads it back."""
+    root = f"{workspace(spark, data_dir)}/features"
+    store.write_dataset(user_product_stats(spark, data_dir), root, "up_features")
+    return store.read_dataset(spark, root, "up_features")
 
 
 def feature_dataset_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,11 +463,18 @@ def _current(spark: SparkSession, data_dir: str):
     return run, model, params
 
 
+def _model_tables(spark: SparkSession, data_dir: str, params: DataFrame) -> FeatureTables:
+    """Feature tables scaled with the parameters saved with a model."""
+    return FeatureTables(_raw(spark, data_dir), checkpoint_pairs=True, saved_scaler=scaling.scaler_from_params(params))
+
+
 def train_reorder_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with the current model's reorder probability."""
-    _, model, _ = _current(spark, data_dir)
-    scaled = _tables(spark, data_dir, reuse=True).scaled_train
-    return M.score(model, scaled, ("user_id", "product_id", "reordered"))
+    """Trains on the whole label-first matrix, with as many rounds as early stopping
+    chose for the current model; training rows with their reorder probability."""
+    best = early_stopping(spark, data_dir).filter("best").first()["round"]
+    tables = _tables(spark, data_dir, reuse=True)
+    model = M.train_reorder_model(tables.matrix, rounds=best)
+    return M.score(model, tables.scaled_train, ("user_id", "product_id", "reordered"))
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,14 +485,15 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving rows with the current model's reorder probability."""
-    _, model, _ = _current(spark, data_dir)
-    return M.score(model, _tables(spark, data_dir, reuse=True).serving_subset, ("user_id", "product_id"))
+    _, model, params = _current(spark, data_dir)
+    return M.score(model, _model_tables(spark, data_dir, params).serving_subset, ("user_id", "product_id"))
 
 
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with the current model's reorder probability."""
-    _, model, _ = _current(spark, data_dir)
-    return M.score(model, test_set(spark, data_dir), ("user_id", "order_id", "product_id"))
+    _, model, params = _current(spark, data_dir)
+    _, scaled = _write_test_sets(spark, data_dir, _model_tables(spark, data_dir, params))
+    return M.score(model, scaled, ("user_id", "order_id", "product_id"))
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,7 +507,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     curve.write.mode("errorifexists").parquet(f"{M.run_folder(root, run)}/curve")
     M.mark_current(spark, root, run)
     reloaded, _ = M.load_run(spark, root, run)
-    serving = _tables(spark, data_dir, reuse=True).serving_subset
+    serving = _model_tables(spark, data_dir, params).serving_subset
     before = M.score(model, serving, ("user_id", "product_id")).withColumnRenamed("probability", "probability_before")
     after = M.score(reloaded, serving, ("user_id", "product_id")).withColumnRenamed("probability", "probability_after")
     return before.join(after, ["user_id", "product_id"], "inner")
@@ -477,14 +524,19 @@ def build_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served user's list from the current model, published keyed by user."""
-    _, model, _ = _current(spark, data_dir)
-    tables = _tables(spark, data_dir, reuse=True)
+    run, model, params = _current(spark, data_dir)
+    tables = _model_tables(spark, data_dir, params)
     lists = recommend.user_top10(tables.serving_subset, M.model_scorer(model), tables.metadata)
-    root = f"{workspace(spark, data_dir)}/tables/user_top10"
+    root = _lists_table(spark, data_dir, run)
     store.publish_version(lists, root, sort_by=("user_id", "rank"))
     return store.read_current(spark, root)
 
 
+def _lists_table(spark: SparkSession, data_dir: str, run: str) -> str:
+    """Lists lie with the model run that made them, so a newer model never answers with old ones."""
+    return f"{M.run_folder(_model_root(spark, data_dir), run)}/user_top10"
+
+
 def precompute_user_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes and returns every served user's ten recommendations from the current model."""
     return _model_user_lists(spark, data_dir)
@@ -517,7 +569,8 @@ def recommend_with_cart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_lists_table(spark: SparkSession, data_dir: str) -> str:
-    root = f"{workspace(spark, data_dir)}/tables/user_top10"
+    run, _, _ = _current(spark, data_dir)
+    root = _lists_table(spark, data_dir, run)
     if store.current_version(spark, root) is None:
         _model_user_lists(spark, data_dir)
     return root
@@ -552,9 +605,9 @@ def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the request stream and the archive; every archived line with its hour folders."""
     sinks = _run_request_stream(spark, data_dir)
     root = f"{workspace(spark, data_dir)}/streams/archive"
-    query = archive.start_archive(spark, sinks.event_log, f"{root}/files", f"{root}/_checkpoint", available_now=True)
+    query = archive.start_archive(spark, sinks.event_log, sinks.commits, root, f"{root}/_checkpoint", available_now=True)
     query.awaitTermination()
-    return archive.read_archive(spark, f"{root}/files")
+    return archive.read_archive(spark, root)
 
 
 def route_failed_events(spark: SparkSession, data_dir: str) -> DataFrame:

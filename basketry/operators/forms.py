@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# White space as the form's trim and \s understand it: tab, line feed,
-# vertical tab, form feed, carriage return, space, no-break space, ogham
-# space mark, en quad to hair space, line and paragraph separators, narrow
-# no-break space, medium mathematical space, ideographic space and the
-# zero-width no-break space (byte order mark).
-WHITE_SPACE = r"\t\n\x{0B}\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
+# Unicode white space: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
 MISSING_USER_ID = "missing_user_id"
 INVALID_USER_ID = "invalid_user_id"
@@ -25,7 +23,7 @@ FORM_SOURCE = "web-app"
 
 
 def trim_white_space(text: Column) -> Column:
-    return F.regexp_replace(text, f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
+    return F.regexp_replace(text, rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
 
 
 def form_reason(user_text: Column, product_text: Column) -> Column:
@@ -33,8 +31,8 @@ def form_reason(user_text: Column, product_text: Column) -> Column:
     products = trim_white_space(product_text)
     return (
         F.when(F.coalesce(user, F.lit("")) == "", F.lit(MISSING_USER_ID))
-        .when(~user.rlike("^[0-9]+$"), F.lit(INVALID_USER_ID))
-        .when((products != "") & ~products.rlike(f"^[A-Za-z0-9,{WHITE_SPACE}]+$"), F.lit(INVALID_PRODUCT_IDS))
+        .when(~user.rlike(r"^[0-9]+\z"), F.lit(INVALID_USER_ID))
+        .when((products != "") & ~products.rlike(rf"^[A-Za-z0-9,{WHITE_SPACE}]+\z"), F.lit(INVALID_PRODUCT_IDS))
     )
 
 

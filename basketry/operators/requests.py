@@ -123,7 +123,7 @@ def explode_cart(classified: DataFrame) -> DataFrame:
         "request_id",
         "user_id",
         F.col("position").cast("int").alias("position"),
-        F.coalesce(text, number.cast("string")).alias("product_text"),
+        F.coalesce(text, J.integer_text(F.col("item"))).alias("product_text"),
         F.coalesce(number, J.digits_value(F.trim(text))).alias("product_id"),
     )
 

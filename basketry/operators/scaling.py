@@ -43,7 +43,8 @@ def scaler_statistics(train: DataFrame, population: bool = False, features=FEATU
     """One row per feature: position (1..), feature, mean and standard deviation.
 
     The deviation is the sample one (divisor n - 1) unless ``population``;
-    it is 0 when there are too few rows to define it. The features are
+    it is 0 when there are too few rows to define it, and an empty training set
+    gives a NULL mean. The features are
     stacked into (feature, value) rows and grouped by feature, so every map
     task sends one partial aggregate per feature and the generated code stays
     small however many features there are.
@@ -52,12 +53,9 @@ def scaler_statistics(train: DataFrame, population: bool = False, features=FEATU
     stacked = train.select(*[F.col(name).cast("double").alias(name) for name in features]).unpivot(
         [], list(features), "feature", "value"
     )
-    names = F.array(*[F.lit(name) for name in features])
-    return stacked.groupBy("feature").agg(
-        F.array_position(names, F.col("feature")).cast("int").alias("position"),
-        F.avg("value").alias("mean"),
-        F.coalesce(deviation("value"), F.lit(0.0)).alias("std"),
-    ).select("position", "feature", "mean", "std")
+    found = stacked.groupBy("feature").agg(F.avg("value").alias("mean"), deviation("value").alias("std"))
+    names = train.sparkSession.createDataFrame(list(enumerate(features, 1)), "position int, feature string")
+    return names.join(found, "feature", "left").select("position", "feature", "mean", F.coalesce("std", F.lit(0.0)).alias("std"))
 
 
 def scaler_from_statistics(statistics: DataFrame) -> Scaler:

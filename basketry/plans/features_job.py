@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from basketry.operators import catalog, datasets, features
@@ -31,17 +30,12 @@ class FeatureTables:
     raw: RawTables
     serving_cap: int = SERVING_USER_CAP
     checkpoint_pairs: bool = False
+    saved_scaler: Scaler | None = None
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Normalised, deduplicated lines of both tables, partitioned by order.
-
-        Where several Spark jobs read them (history and training labels), they
-        are kept after their one shuffle instead of being scanned and shuffled
-        again; a lost executor's part is recomputed from the scan.
-        """
-        lines = history_ops.order_lines(self.raw.prior_lines, self.raw.train_lines)
-        return lines.persist(StorageLevel.MEMORY_AND_DISK) if self.checkpoint_pairs else lines
+        """Normalised, deduplicated lines of both tables, partitioned by order."""
+        return history_ops.order_lines(self.raw.prior_lines, self.raw.train_lines)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -58,8 +52,8 @@ class FeatureTables:
 
     def _kept(self, df: DataFrame) -> DataFrame:
         """Feature tables are read by the scaler fit and again by the outputs;
-        where both run, they are kept after their first computation."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.checkpoint_pairs else df
+        where both run, they are checkpointed after their first computation."""
+        return df.checkpoint(eager=True) if self.checkpoint_pairs else df
 
     @cached_property
     def user_features(self) -> DataFrame:
@@ -83,7 +77,8 @@ class FeatureTables:
 
     @cached_property
     def scaler(self) -> Scaler:
-        return scaler_from_statistics(self.scaler_statistics)
+        """The scaler saved with a model where one is given, else fitted on the training set."""
+        return self.saved_scaler or scaler_from_statistics(self.scaler_statistics)
 
     @cached_property
     def scaler_params(self) -> DataFrame:
@@ -113,12 +108,6 @@ class FeatureTables:
     def audit(self) -> DataFrame:
         return table_row_counts(self.raw, self.history)
 
-    def release(self) -> None:
-        """Frees the kept tables once every job that reads them has run."""
-        for name in ("lines", "user_features", "product_features"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
 
 @dataclass(frozen=True)
 class FeatureLayout:
@@ -148,7 +137,7 @@ class FeatureLayout:
 
 
 def build_features(
-    raw: RawTables, root: str, serving_cap: int = SERVING_USER_CAP, keep_lines: bool = False
+    raw: RawTables, root: str, serving_cap: int = SERVING_USER_CAP
 ) -> tuple[FeatureTables, DataFrame]:
     """Runs the feature job and returns its tables and the serving rows it published.
 
@@ -156,9 +145,7 @@ def build_features(
     the scaler parameter table, the product metadata keyed by product, and
     an upsert of the serving rows keyed by user and product. Every output is
     a replaced dataset or a new table version, so a rerun after a failure
-    starts over and repeated runs publish the same rows. With ``keep_lines``
-    the deduplicated lines stay persisted for a caller that reads the tables
-    further and calls ``release`` itself.
+    starts over and repeated runs publish the same rows.
     """
     tables = FeatureTables(raw, serving_cap=serving_cap, checkpoint_pairs=True)
     layout = FeatureLayout(root.rstrip("/"))
@@ -173,8 +160,6 @@ def build_features(
         layout.serving_table,
         ("user_id", "product_id"),
     )
-    if not keep_lines:
-        tables.release()
     return tables, store.read_dataset(published.sparkSession, layout.datasets, "serving_rows")
 
 

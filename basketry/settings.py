@@ -46,6 +46,8 @@ UNKNOWN_NAME = "Unknown"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams remember every request id; their state lives on disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -87,10 +89,14 @@ _LOCAL_DIRS: dict[int, str] = {}
 
 # Version of the folder layout below a workspace; a new layout starts a new
 # workspace instead of reading folders written in another layout.
-WORKSPACE_LAYOUT = "layout1"
+WORKSPACE_LAYOUT = "layout2"
 
 
 def workspace(spark: SparkSession, data_dir: str) -> str:
-    """Folder for the datasets and models derived from one input folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Folder for the datasets and models derived from one input folder.
+
+    A local path counts as absolute, a URI as it is, wherever the process runs.
+    """
+    location = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(location.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/basketry/{WORKSPACE_LAYOUT}/{digest}"

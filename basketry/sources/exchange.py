@@ -58,7 +58,7 @@ def scoring_csv_lines(serving: DataFrame) -> DataFrame:
 
 # A finite decimal or exponent-form number: optional sign, digits with an
 # optional fraction (or a fraction alone), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _trimmed(text: Column) -> Column:

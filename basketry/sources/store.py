@@ -129,10 +129,7 @@ def new_attempt_name() -> str:
 
 def batch_committed(spark: SparkSession, commits_path: str, batch_id: int) -> bool:
     """True when every output of the micro-batch was written and committed."""
-    commits = read_entries(spark, commits_path)
-    if commits is None:
-        return False
-    return commits.filter(F.col("batch_id") == F.lit(str(batch_id))).limit(1).count() > 0
+    return read_entries(spark, f"{commits_path.rstrip('/')}/batch_id={batch_id}") is not None
 
 
 def write_batch_output(df: DataFrame, sink_root: str, batch_id: int, attempt: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -144,7 +141,7 @@ def write_batch_output(df: DataFrame, sink_root: str, batch_id: int, attempt: st
 
 
 def commit_batch(spark: SparkSession, commits_path: str, batch_id: int, attempt: str) -> None:
-    append_entry(spark, commits_path, batch_id=str(batch_id), attempt=attempt)
+    append_entry(spark, f"{commits_path.rstrip('/')}/batch_id={batch_id}", attempt=attempt)
 
 
 def read_committed(spark: SparkSession, sink_root: str, commits_path: str) -> DataFrame | None:

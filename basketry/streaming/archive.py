@@ -1,14 +1,12 @@
 """The archive: every event-log record copied unchanged into hourly folders.
 
-A second streaming query consumes the event log incrementally (the file
-source remembers which log files it has read) and writes each record as one
-line of uncompressed text under ``year=/month=/day=/hour=`` folders of the
-record's UTC arrival time, every 60 seconds. The file sink commits each batch
-in its metadata log, so a restart never writes a batch twice; because a log
-batch replayed upstream rewrites its files, records are also deduplicated by
-``request_id`` with state kept for a day of arrival time: an attempt of a
-log batch that failed before its commit, and the attempt that replaced it,
-then give one line.
+A second streaming query follows the commit entries of the event log, so it
+copies exactly the micro-batches that count, however old their records are:
+an attempt that failed before its commit is never archived. Each record
+becomes one line of uncompressed text under ``year=/month=/day=/hour=`` folders
+of its UTC arrival time, every 60 seconds. Files of one archive attempt lie in
+an ``attempt=`` folder below the hour and count once the attempt is committed,
+so a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -17,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.settings import prepare_session
+from basketry.sources import store
 
-LOG_SCHEMA = "request_id string, received_at timestamp, record string, partition_key string, batch_id long, attempt string"
-ARCHIVE_SCHEMA = "line string, year string, month string, day string, hour string"
-DEDUPLICATION_WINDOW = "1 day"
+COMMIT_SCHEMA = "written_at string, attempt string, batch_id long"
+HOUR = ("year", "month", "day", "hour")
 
 
 def archive_lines(log: DataFrame) -> DataFrame:
@@ -34,36 +32,43 @@ def archive_lines(log: DataFrame) -> DataFrame:
     )
 
 
+def archive_batch(commits: DataFrame, batch_id: int, log_path: str, archive_path: str) -> None:
+    """Archives the log records of the newly committed log batches."""
+    spark = commits.sparkSession
+    done = f"{archive_path}/_commits"
+    entries = commits.select("batch_id", "attempt").distinct().collect()
+    if not entries or store.batch_committed(spark, done, batch_id):
+        return
+    attempt = store.new_attempt_name()
+    folders = [f"{log_path}/batch_id={entry.batch_id}/attempt={entry.attempt}" for entry in entries]
+    lines = archive_lines(spark.read.parquet(*folders)).withColumn("attempt", F.lit(attempt))
+    lines.write.mode("append").option("compression", "none").partitionBy(*HOUR, "attempt").text(f"{archive_path}/files")
+    store.commit_batch(spark, done, batch_id, attempt)
+
+
 def start_archive(
     spark: SparkSession,
     log_path: str,
+    commits_path: str,
     archive_path: str,
     checkpoint: str,
     available_now: bool = False,
     interval: str = "60 seconds",
-    files_per_trigger: int | None = None,
+    batches_per_trigger: int = 1000,
 ):
     """Starts the archive; ``available_now`` archives what exists and stops."""
     prepare_session(spark)
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    log = reader.parquet(log_path)
-    unique = log.withWatermark("received_at", DEDUPLICATION_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
-    writer = (
-        archive_lines(unique)
-        .writeStream.format("text")
-        .option("compression", "none")
-        .partitionBy("year", "month", "day", "hour")
-        .option("checkpointLocation", checkpoint)
-    )
+    commits = spark.readStream.schema(COMMIT_SCHEMA).option("maxFilesPerTrigger", batches_per_trigger).json(commits_path)
+    writer = commits.writeStream.foreachBatch(
+        lambda batch, batch_id: archive_batch(batch, batch_id, log_path, archive_path)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start(archive_path)
+    return writer.start()
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Every archived line with its hour folders, as text."""
-    rows = spark.read.schema("value string, year string, month string, day string, hour string").text(archive_path)
-    return rows.select(F.col("value").alias("line"), "year", "month", "day", "hour").select(
-        "year", "month", "day", "hour", "line"
-    )
+    columns = ", ".join(f"{name} string" for name in ("value", *HOUR, "attempt"))
+    rows = spark.read.schema(columns).text(f"{archive_path}/files")
+    committed = store.read_entries(spark, f"{archive_path}/_commits").select("attempt")
+    return rows.join(committed, "attempt", "left_semi").select(*HOUR, F.col("value").alias("line"))

@@ -3,11 +3,9 @@
 One Structured Streaming query reads the request records and handles each
 micro-batch with ``foreachBatch``:
 
-1. *first arrivals*: the earliest copy of every ``request_id`` in the batch,
-   minus requests already answered by earlier batches. A client retry comes
-   seconds after the original, so earlier answers are looked up only within a
-   horizon of days before the batch (the answers are partitioned by arrival
-   day, which keeps that lookup to a few partitions);
+1. *first arrivals*: the stream keeps every request id with its first arrival
+   and the time of its first micro-batch as state on disk, so a client retry is
+   recognised however late it comes, and a batch costs no more as history grows;
 2. *routing*: every request gets an outcome; unusable records (malformed or
    not an object) go to a rejects table partitioned by status, and never
    stop the batch;
@@ -37,8 +35,6 @@ from basketry.settings import prepare_session
 from basketry.sources import store
 from basketry.sources.raw import REQUESTS_SCHEMA
 
-RETRY_HORIZON_DAYS = 1
-
 
 def stream_source_path(path: str) -> str:
     """File-stream sources watch folders; a table stored as one file is
@@ -86,20 +82,18 @@ class RequestSinks:
         return f"{self.root}/_commits"
 
 
-def new_requests(batch: DataFrame, batch_id: int, sinks: "RequestSinks") -> DataFrame:
-    """Earliest copy of each request in the batch, without requests answered before."""
-    firsts = requests.first_arrivals(batch)
-    answered = store.read_committed(batch.sparkSession, sinks.answers, sinks.commits)
-    if answered is None:
-        return firsts
-    oldest = firsts.agg(F.min("received_at")).first()[0]
-    if oldest is None:
-        return firsts
-    earlier = answered.filter(
-        (F.col("batch_id") < F.lit(batch_id))
-        & (F.col("received_date") >= F.date_sub(F.to_date(F.lit(oldest)), RETRY_HORIZON_DAYS))
-    ).select("request_id")
-    return firsts.join(earlier, "request_id", "left_anti")
+def new_requests(stream: DataFrame) -> DataFrame:
+    """The earliest copy of each request in the micro-batch that first holds its id; later copies give no row.
+
+    Spark keeps a micro-batch's time in the checkpoint, so a replayed batch
+    picks the same requests. Run in update mode.
+    """
+    seen = (
+        stream.withColumn("now", F.current_timestamp())
+        .groupBy("request_id")
+        .agg(F.min(F.struct("received_at", "raw")).alias("first"), F.min("now").alias("first_batch"), F.max("now").alias("last_batch"))
+    )
+    return seen.filter("first_batch = last_batch").select("request_id", "first.received_at", "first.raw")
 
 
 def answer(classified: DataFrame, user_lists: DataFrame) -> DataFrame:
@@ -130,14 +124,13 @@ def outcomes(classified: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, sinks: RequestSinks, lists_table: str | None) -> None:
-    """Routes, answers and logs one micro-batch; without a list table it only routes."""
-    spark = batch.sparkSession
+def process_batch(fresh: DataFrame, batch_id: int, sinks: RequestSinks, lists_table: str | None) -> None:
+    """Routes, answers and logs the new requests of one micro-batch; without a list table it only routes."""
+    spark = fresh.sparkSession
     prepare_session(spark)
     if store.batch_committed(spark, sinks.commits, batch_id):
         return
     attempt = store.new_attempt_name()
-    fresh = new_requests(batch, batch_id, sinks)
     classified = requests.classify_requests(requests.unwrap_envelopes(fresh)).persist()
     try:
         routed = outcomes(classified)
@@ -154,7 +147,7 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
             raise FileNotFoundError(f"no recommendation lists are published in {lists_table}")
         batch_users = classified.filter(F.col("status") == requests.OK).select("user_id").distinct()
         user_lists = published.join(batch_users, "user_id", "left_semi")
-        answered = answer(classified, user_lists).persist()
+        answered = answer(classified, user_lists)
         logged = answered.filter(F.col("status").isin(*requests.LOGGED_STATUSES)).select(
             "request_id",
             "received_at",
@@ -170,7 +163,6 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
         )
         store.write_batch_output(replies, sinks.answers, batch_id, attempt, ("received_date",))
         store.commit_batch(spark, sinks.commits, batch_id, attempt)
-        answered.unpersist()
     finally:
         classified.unpersist()
 
@@ -187,7 +179,7 @@ def start_request_stream(
     """Starts the request stream; ``available_now`` processes what exists and stops."""
     prepare_session(spark)
     stream = read_request_stream(spark, source, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
+    writer = new_requests(stream).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: process_batch(batch, batch_id, sinks, lists_table)
     ).option("checkpointLocation", sinks.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 
 from basketry import jobs
-from conftest import data_root
+from paths import data_root
 from test_requests import python_view
 
 

@@ -6,7 +6,7 @@ import os
 
 from basketry import jobs
 from basketry.settings import SCALED
-from conftest import data_root
+from paths import data_root
 
 
 def test_scoring_csv_lines_parse_back_to_the_stored_doubles(spark):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketry import jobs
-from conftest import data_root
+from paths import data_root
 from test_requests import python_view
 
 # White space as a web form's trim and \s understand it.

@@ -54,7 +54,7 @@ CASES = {
 def test_matches_sql_on_odd_rows(spark, name):
     import os
 
-    from conftest import data_root
+    from paths import data_root
 
     folder = os.path.join(data_root(), "odd")
     job, sql = CASES[name]

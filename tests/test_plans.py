@@ -7,7 +7,7 @@ import os
 import pytest
 
 from basketry import jobs
-from conftest import data_root
+from paths import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 SINGLE_TASK = ("SinglePartition", "Exchange SinglePartition")

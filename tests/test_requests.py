@@ -16,7 +16,7 @@ import pytest
 from basketry.operators import requests
 from basketry.settings import prepare_session
 from basketry.sources.raw import read_table
-from conftest import data_root
+from paths import data_root
 
 BIGINT_MAX = 2**63 - 1
 

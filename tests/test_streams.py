@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +63,10 @@ def _run(spark, source, lists, sinks):
     query.awaitTermination()
 
 
+def _archive(spark, sinks, files):
+    archive.start_archive(spark, sinks.event_log, sinks.commits, files, f"{files}_cp", available_now=True).awaitTermination()
+
+
 def test_request_stream_routes_answers_and_logs_once(spark, stream_setup, tmp_path):
     source, lists, sinks = stream_setup
 
@@ -98,7 +102,7 @@ def test_request_stream_routes_answers_and_logs_once(spark, stream_setup, tmp_pa
 
     files = str(tmp_path / "archive")
     for _ in range(2):
-        archive.start_archive(spark, sinks.event_log, files, str(tmp_path / "archive_cp"), available_now=True).awaitTermination()
+        _archive(spark, sinks, files)
     lines = archive.read_archive(spark, files).collect()
     assert len(lines) == 4
     hours = sorted((r["year"], r["month"], r["day"], r["hour"], json.loads(r["line"])["timestamp"][:13]) for r in lines)
@@ -106,6 +110,28 @@ def test_request_stream_routes_answers_and_logs_once(spark, stream_setup, tmp_pa
     assert sorted(r["line"] for r in lines) == sorted(r["record"] for r in log.values())
 
 
+def test_old_records_and_late_retries(spark, stream_setup, tmp_path):
+    """Made-up requests: a retry three days later answers nothing again, and records 20 days older are archived."""
+    source, lists, sinks = stream_setup
+    files, body = str(tmp_path / "archive"), '{"user_id": 1}'
+    day = timedelta(days=1)
+    parts = (
+        [("a", T0, body), ("b", T1, body)],
+        [("a", T0 + 3 * day, body), ("c", T0 - 20 * day, body)],
+        [("c", T0, body), ("d", T0 - 21 * day, body), ("d", T0 - 22 * day, '{"user_id": 2}')],
+    )
+    for n, rows in enumerate(parts):
+        spark.createDataFrame(rows, REQUESTS_SCHEMA).coalesce(1).write.parquet(str(source / f"part{n}"))
+        _run(spark, source / "*", lists, sinks)
+        orphan = requests_stream.read_sink(spark, sinks, sinks.event_log).limit(1).drop("batch_id", "attempt")
+        store.write_batch_output(orphan, sinks.event_log, n, "failed")
+        _archive(spark, sinks, files)
+        log = requests_stream.read_sink(spark, sinks, sinks.event_log).collect()
+        assert sorted(row.line for row in archive.read_archive(spark, files).collect()) == sorted(row.record for row in log)
+    assert sorted(row.request_id for row in log) == ["a", "b", "c", "d"]
+    assert {row.request_id: row.received_at for row in log}["d"] == (T0 - 22 * day).replace(tzinfo=None)
+
+
 def test_routing_only_stream_needs_no_lists(spark, stream_setup):
     source, _, sinks = stream_setup
     spark.createDataFrame(FIRST + SECOND, REQUESTS_SCHEMA).coalesce(1).write.parquet(str(source / "part1"))
@@ -168,7 +194,7 @@ def test_uncommitted_attempts_are_invisible_and_replays_skip(spark, stream_setup
 
 def test_stream_answers_equal_the_batch_results(spark):
     from basketry import jobs
-    from conftest import data_root
+    from paths import data_root
 
     sf = os.path.join(data_root(), "sf0.001")
     streamed = {r["request_id"]: r for r in jobs.stream_recommendations(spark, sf).collect()}
