@@ -4,7 +4,8 @@ Every window of 100 bytes is represented by its anchor, the 32-byte string in
 it with the smallest hash. Equal windows have equal anchors, so only windows
 whose anchor occurs twice or more can repeat; all others are dropped before
 any window is shuffled. The rest meet by hash in buckets of bounded size, and
-all but the earliest of equal windows are removed.
+all but the earliest of equal windows are removed. Whole copies of an earlier
+document are known by their digest and take no part in this.
 """
 
 from __future__ import annotations
@@ -90,7 +91,11 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, begin, end): bytes covered by windows that occur earlier."""
-    texts = texts_of(docs)
+    own = texts_of(docs).withColumn("digest", F.sha2("text", 256)).withColumn("size", F.octet_length("text").cast("long"))
+    known = stored(own.filter(F.col("size") >= WINDOW).select("doc_id", "digest", "size"))
+    firsts = stored(known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last"))
+    copies = stored(known.join(firsts, "digest").filter("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("begin"), F.col("size").alias("end")))
+    texts = texts_of(docs).join(copies, "doc_id", "left_anti")
     anchors = texts.mapInArrow(_anchors, "doc_id long, anchor long, at long")
     shared = stored(anchors.groupBy("anchor").agg(F.count("*").alias("uses")).filter("uses > 1").select("anchor"))
     places = stored(anchors.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("places")))
@@ -107,43 +112,47 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     parts.append((hashes[starts], np.full(len(starts), doc_id), starts))
                 hashes, ids, starts = (np.concatenate(part) for part in zip(*parts, strict=True))
                 repeated = repeated_starts(hashes, ids, starts)
-                done = [part.tolist() for part in spans(ids[repeated], starts[repeated])]
+                done = np.array(spans(ids[repeated], starts[repeated]))
+                rows = [(0, b"", *(part.tobytes() for part in done))]
                 hashes, ids, starts = hashes[~repeated], ids[~repeated], starts[~repeated]
                 bucket = (hashes % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                rows = [(int(bucket[rows[0]]), hashes[rows].tobytes(), ids[rows].tobytes(), starts[rows].tobytes()) for rows in np.split(order, cuts) if len(rows)]
-                rows.append((-1, *(np.array(part, np.int64).tobytes() for part in done)))
-                columns = zip(*rows, strict=True)
-                kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=["bucket", "a", "b", "c"])
+                for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                    if len(some):
+                        first = np.flatnonzero(np.append(True, np.diff(ids[some]) != 0))
+                        runs = np.diff(np.append(first, len(some)))
+                        rows.append((int(bucket[some[0]]), hashes[some].tobytes(), ids[some[first]].tobytes(), runs.tobytes(), starts[some].astype(np.int32).tobytes()))
+                kinds = (pa.int64(), *[pa.binary()] * 4)
+                names = ["bucket", "hashes", "docs", "runs", "starts"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
-            hashes, ids, starts = (np.frombuffer(b"".join(part), np.int64) for part in zip(*parts, strict=True))
+        def batch_of(parts: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(part) for part in parts], names=["doc_id", "begin", "end"])
+
+        def found(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            hashes, ids, starts = (np.concatenate(part) for part in zip(*parts, strict=True))
             repeated = repeated_starts(hashes, ids, starts)
-            return pa.RecordBatch.from_arrays([pa.array(part) for part in spans(ids[repeated], starts[repeated])], names=["doc_id", "begin", "end"])
+            return batch_of(spans(ids[repeated], starts[repeated]))
 
         current, parts = None, []
         for batch in batches:
-            for bucket, *part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for bucket, hashes, ids, runs, starts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                ids, runs = np.frombuffer(ids, np.int64), np.frombuffer(runs, np.int64)
+                if not hashes:  # spans that were settled where the texts were read
+                    yield batch_of([ids, runs, np.frombuffer(starts, np.int64)])
+                    continue
                 if bucket != current and parts:
                     yield found(parts)
                     parts = []
                 current = bucket
-                parts.append(part)
+                parts.append((np.frombuffer(hashes, np.uint64), np.repeat(ids, runs), np.frombuffer(starts, np.int32).astype(np.int64)))
         if parts:
             yield found(parts)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [np.frombuffer(b"".join(batch.column(name).to_pylist()), np.int64) for name in "abc"]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["doc_id", "begin", "end"])
-
-    dealt = stored(texts.join(places, "doc_id").mapInArrow(deal, "bucket long, a binary, b binary, c binary"))
-    kind = "doc_id long, begin long, end long"
-    met = dealt.filter("bucket >= 0").repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(compare, kind)
-    return met.union(dealt.filter("bucket < 0").select("a", "b", "c").mapInArrow(unpack, kind))
+    dealt = texts.join(places, "doc_id").mapInArrow(deal, "bucket long, hashes binary, docs binary, runs binary, starts binary")
+    met = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(compare, "doc_id long, begin long, end long")
+    return met.union(copies)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
