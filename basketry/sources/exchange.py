@@ -125,7 +125,7 @@ trimmed AS (
 ),
 vals AS (
   SELECT user_id, product_id,
-         CASE WHEN regexp_full_match(t, '{NUMBER_PATTERN[1:-1]}') AND isfinite(TRY_CAST(t AS DOUBLE))
+         CASE WHEN regexp_full_match(t, '{NUMBER_PATTERN[1:-2]}') AND isfinite(TRY_CAST(t AS DOUBLE))
               THEN TRY_CAST(t AS DOUBLE) END AS v
   FROM trimmed WHERE t <> ''
 ),
