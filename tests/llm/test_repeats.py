@@ -35,8 +35,9 @@ def test_matches_brute_force(spark, monkeypatch):
     rng.shuffle(order)
     rows = [(doc_id, text, "x") for doc_id, text in zip(order, texts, strict=True)]
     docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, anchor string").repartition(5)
-    for windows in (2_000_000, 500):
-        monkeypatch.setattr(repeats, "BUCKET_WINDOWS", windows)
+    for regions, shard_bytes in ((2_000_000, 2 << 20), (20, 500)):
+        monkeypatch.setattr(repeats, "BUCKET_REGIONS", regions)
+        monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
         found = {row[0]: tuple(row)[1:] for row in repeats.remove_repeats(docs).collect()}
         assert found == brute_force({doc_id: text for doc_id, text, _ in rows})
 
