@@ -118,44 +118,21 @@ def flag_order_lines(history: DataFrame) -> DataFrame:
     )
 
 
-# Orders per bucket when numbering a user's purchases of a product. Each
-# window holds the lines of one pair within one bucket, so even a pair with a
-# very long history is numbered by many tasks.
-ORDERS_PER_BUCKET = 16
-
-
-def purchase_sequence(history: DataFrame, orders_per_bucket: int = ORDERS_PER_BUCKET) -> DataFrame:
+def purchase_sequence(history: DataFrame) -> DataFrame:
     """Numbers each purchase of a product by a user in history order, from 1.
 
     Ties on ``order_number`` are broken by cart position (NULL last), then
-    ``order_id``. A pair's lines are split into buckets of consecutive order
-    numbers; lines are numbered within their bucket, and each bucket adds
-    the number of the pair's lines in earlier buckets, taken from a small
-    per-bucket count. The result equals one row number over the whole pair,
-    without putting any pair's whole history into one task.
+    ``order_id``. One window per user and product: its rows are the orders of
+    one customer that hold the product, of which there are at most 100.
     """
-    lines = history.filter(F.col("product_id").isNotNull()).withColumn(
-        "_bucket", F.floor(F.col("order_number") / F.lit(orders_per_bucket))
-    )
-    pair = ("user_id", "product_id")
-    within = Window.partitionBy(*pair, "_bucket").orderBy(
+    in_order = Window.partitionBy("user_id", "product_id").orderBy(
         F.col("order_number").asc(),
         F.col("add_to_cart_order").asc_nulls_last(),
         F.col("order_id").asc(),
         F.col("reordered").asc_nulls_last(),
     )
-    numbered = lines.withColumn("_local", F.row_number().over(within))
-    earlier = Window.partitionBy(*pair).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy(*pair, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-        .select(*pair, "_bucket", "_before")
-    )
-    return (
-        numbered.join(offsets, [*pair, "_bucket"], "inner")
-        .withColumn("product_seq_time", (F.col("_before") + F.col("_local")).cast("int"))
-        .select(*HISTORY_COLUMNS, "product_seq_time")
+    return history.filter(F.col("product_id").isNotNull()).select(
+        *HISTORY_COLUMNS, F.row_number().over(in_order).alias("product_seq_time")
     )
 
 

@@ -25,15 +25,20 @@ def class_counts(scored: DataFrame, label: str = "reordered") -> tuple[int, int]
     return int(row["n_pos"]), int(row["n_neg"])
 
 
-def auc_value(scored: DataFrame, label: str = "reordered", probability: str = "probability") -> float | None:
+def auc_value(
+    scored: DataFrame,
+    label: str = "reordered",
+    probability: str = "probability",
+    counts: tuple[int, int] | None = None,
+) -> float | None:
     """Exact area under the ROC curve; equal scores count one half.
 
     MLlib's evaluator with ``numBins=0`` builds one curve point per distinct
     score with a distributed sort, and the trapezoids between those points
     count tied positive-negative pairs as one half. NULL when a class is empty.
+    ``counts`` are the rows of both classes, where they are known already.
     """
-    n_pos, n_neg = class_counts(scored, label)
-    if n_pos == 0 or n_neg == 0:
+    if 0 in (counts or class_counts(scored, label)):
         return None
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
@@ -45,6 +50,6 @@ def auc_value(scored: DataFrame, label: str = "reordered", probability: str = "p
 def eval_auc(scored: DataFrame, label: str = "reordered", probability: str = "probability") -> DataFrame:
     """One row: positives, negatives and the exact AUC."""
     n_pos, n_neg = class_counts(scored, label)
-    auc = auc_value(scored, label, probability) if n_pos and n_neg else None
+    auc = auc_value(scored, label, probability, (n_pos, n_neg))
     spark = scored.sparkSession
     return spark.createDataFrame([(n_pos, n_neg, auc)], "n_pos bigint, n_neg bigint, auc double")

@@ -216,16 +216,6 @@ def test_report_text_and_order(spark):
     assert [r["probability_text"] for r in rows] == ["0.500", "0.500", "0.123", "0.063"]
 
 
-def test_purchase_sequence_is_the_same_for_any_bucket_size(tables):
-    def numbers(df):
-        return sorted((r["user_id"], r["product_id"], r["order_id"], r["product_seq_time"]) for r in df.collect())
-
-    whole = numbers(history.purchase_sequence(tables.history, orders_per_bucket=1000))
-    assert numbers(history.purchase_sequence(tables.history, orders_per_bucket=1)) == whole
-    assert numbers(history.purchase_sequence(tables.history, orders_per_bucket=2)) == whole
-    assert [n for u, p, o, n in whole if (u, p) == (1, 10)] == [1, 2, 3]
-
-
 def test_normalize_reordered_can_accept_numbers(spark):
     lines = spark.createDataFrame([(1, 1, 1, v) for v in ("1", "0", "TRUE", " 1", None)], LINES_SCHEMA)
     got = [r["reordered"] for r in history.normalize_reordered(lines, accept_numeric=True).orderBy(F.monotonically_increasing_id()).collect()]
@@ -274,3 +264,8 @@ def test_catalog_tables_load_like_files(spark, raw):
         (1, "fruit"),
         (2, "chilled"),
     ]
+
+
+def test_purchases_of_one_product_are_numbered_in_order(tables):
+    rows = history.purchase_sequence(tables.history).filter("user_id = 1 and product_id = 10").collect()
+    assert [row["product_seq_time"] for row in sorted(rows, key=lambda row: row["order_number"])] == [1, 2, 3]
