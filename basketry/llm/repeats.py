@@ -255,7 +255,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document with a smaller id, or further up in the same one. Returns doc_id,
     n_bytes, n_removed, n_spans (separate removed runs) and kept_sha256. A null
     text is empty; shorter texts stay whole; equal rows that share a doc_id are
-    one document and each get its result; an empty table gives an empty result.
+    one document and each get its result; rows without a doc_id stay whole; an
+    empty table gives an empty result; other columns are ignored.
     """
     found = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
     returned = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

@@ -44,3 +44,10 @@ def test_matches_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_an_id_stay_whole(spark):
+    text = "".join(random.Random(5).choices("abcdef ", k=300))
+    docs = spark.createDataFrame([(None, text), (1, text), (None, None), (2, "z" + text)], "doc_id long, text string")
+    found = sorted((row.doc_id or 0, row.n_bytes, row.n_removed) for row in repeats.remove_repeats(docs).collect())
+    assert found == [(0, 0, 0), (0, 300, 0), (1, 300, 0), (2, 301, 300)]
