@@ -1,10 +1,9 @@
-"""WARC archives with an index that comes first: write, look up, read only what is needed.
+"""WARC archives with an index: write, look up, read only what is needed.
 
-Pages are dealt to archives of bounded size and written in a fixed order, so
-every record's offset follows from the lengths before it, and the index
-(archive, offset, length, URL, digest) is made without reading the archives.
-Readers sort the index rows they want and merge neighbouring byte ranges into
-few large reads.
+Every task appends its pages to archives of its own and returns the index row
+(archive, offset, length, URL, digest) of each record, so payloads are never
+shuffled. Readers sort the index rows they want and merge neighbouring byte
+ranges into few large reads.
 """
 
 from __future__ import annotations
@@ -16,13 +15,16 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.tables import let_workers_import, read_table, stored
 from basketry.settings import shared_dir
 
-ARCHIVE_BYTES = 64 << 20
+# An archive that has reached this size is closed and the next one begun.
+ARCHIVE_BYTES = 1 << 30
+# Record bytes that one task reads back, on average.
+TASK_BYTES = 32 << 20
 # Payloads from this size on are stored once; later pages with the same one refer to it.
 MIN_SHARED_BYTES = 100
 # Ranges of one archive are read together across gaps up to the first, into reads up to the second size.
@@ -58,39 +60,60 @@ def _head(date: str) -> tuple[Column, Column]:
     return warc, http
 
 
+def _storage(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(root if "://" in root or root.startswith("file:") else f"file://{root}")
+
+
 def write_archives(pages: DataFrame, root: str, date: str = "2000-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Writes ``pages`` (page_id, url, html) below the new folder ``root``; returns the index, written there too."""
+    """Writes ``pages`` (page_id, url, html) below the new folder ``root``; returns the index, written there too.
+
+    Archives have names of their own. One that a lost or repeated task leaves
+    behind is named by no index row and is never read.
+    """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     url = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), "[\\r\\n]", "")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), html.alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256)).withColumn("payload_bytes", F.octet_length("html").cast("long"))
-    light = stored(rows.drop("html"))
-    total = light.agg(F.sum("payload_bytes")).first()[0] or 0
-    archives = max(1, -(-total // archive_bytes))
     shared = stored(
-        light.filter(F.col("payload_bytes") >= MIN_SHARED_BYTES)
+        rows.filter(F.col("payload_bytes") >= MIN_SHARED_BYTES)
         .groupBy("digest")
         .agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
         .filter("pages > 1")
         .drop("pages")
     )
-
-    def marked(frame: DataFrame) -> DataFrame:
-        later = F.when(F.col("page_id") != F.col("first_page"), F.col("first_page"))
-        return frame.join(shared, "digest", "left").withColumn("refers_to", later).withColumn("archive", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)))
-
+    later = F.when(F.col("page_id") != F.col("first_page"), F.col("first_page"))
     warc, http = _head(date)
-    order = ["page_id", "url", "digest"]
-    record = F.concat(warc, http, F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(""))
-    records = marked(rows).select("archive", *order, record.alias("value")).repartition(archives, "archive").sortWithinPartitions("archive", *order)
-    records.select("archive", "value").write.partitionBy("archive").option("lineSep", END).text(f"{root}/archives")
-
-    stays = F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)
-    length = F.octet_length(warc) + F.octet_length(http) + stays + len(END)
-    before = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    index = marked(light).withColumn("length", length).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    index.select("archive", "offset", "length", "page_id", "url", "digest").write.parquet(f"{root}/index")
-    return pages.sparkSession.read.parquet(f"{root}/index")
+    record = F.concat(warc, http, F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(""), F.lit(END))
+    records = rows.join(shared, "digest", "left").withColumn("refers_to", later).select("page_id", "url", "digest", record.cast("binary").alias("record"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _storage(root)
+        files.create_dir(f"{base}/archives", recursive=True)
+        archive, out = "", None
+        try:
+            for batch in batches:
+                places = []
+                for record in batch.column("record"):
+                    if out is None or out.tell() >= archive_bytes:
+                        if out is not None:
+                            out.close()
+                        archive = f"{uuid.uuid4().hex}.warc"
+                        out = files.open_output_stream(f"{base}/archives/{archive}")
+                    data = record.as_buffer()
+                    places.append((archive, out.tell(), data.size))
+                    out.write(data)
+                names, offsets, lengths = zip(*places, strict=True) if places else ((), (), ())
+                found = [pa.array(names, pa.string()), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())]
+                kept = ["page_id", "url", "digest"]
+                yield pa.RecordBatch.from_arrays([*found, *(batch.column(name) for name in kept)], names=["archive", "offset", "length", *kept])
+        finally:
+            if out is not None:
+                out.close()
+
+    let_workers_import(pages.sparkSession)
+    index = records.mapInArrow(write, "archive string, offset long, length long, page_id long, url string, digest string")
+    index.write.parquet(f"{root}/index")
+    return pages.sparkSession.read.schema(index.schema).parquet(f"{root}/index")
 
 
 _FIELD = re.compile(rb"^([A-Za-z-]+): ?(.*?)\r?$", re.MULTILINE)
@@ -109,9 +132,9 @@ def parse_record(record: bytes) -> tuple[int | None, int, str, str, int | None]:
     return int(page) if page else None, size, digest, kind, refers
 
 
-def merge_ranges(rows: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+def merge_ranges(rows: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
     """Groups sorted (archive, offset, length) rows that one read should cover."""
-    group: list[tuple[int, int, int]] = []
+    group: list[tuple[str, int, int]] = []
     for row in rows:
         if group:
             archive, offset, length = group[-1]
@@ -128,17 +151,15 @@ def read_records(index: DataFrame, root: str) -> DataFrame:
     """Reads the records that ``index`` rows name, by sorted and merged byte ranges."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = fs.FileSystem.from_uri(root if "://" in root or root.startswith("file:") else f"file://{root}")
-        opened: tuple[int, pa.NativeFile] | None = None
+        files, base = _storage(root)
+        opened: tuple[str, pa.NativeFile] | None = None
         for batch in batches:
             rows = list(zip(*(batch.column(name).to_pylist() for name in ("archive", "offset", "length")), strict=True))
             found = []
             for group in merge_ranges(rows):
                 archive, start, _ = group[0]
                 if opened is None or opened[0] != archive:
-                    parts = files.get_file_info(fs.FileSelector(f"{base}/archives/archive={archive}"))
-                    (path,) = [part.path for part in parts if part.base_name.startswith("part-")]
-                    opened = archive, files.open_input_file(path)
+                    opened = archive, files.open_input_file(f"{base}/archives/{archive}")
                 data = opened[1].read_at(group[-1][1] + group[-1][2] - start, start)
                 found += [parse_record(data[offset - start : offset - start + length]) for _, offset, length in group]
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
@@ -147,7 +168,9 @@ def read_records(index: DataFrame, root: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=names)
 
     let_workers_import(index.sparkSession)
-    wanted = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = -(-total // TASK_BYTES) or 1
+    wanted = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return wanted.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
