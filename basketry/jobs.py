@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.ml import model as M
-from basketry.operators import catalog, datasets, features, forms, history, metrics, ranking, requests, scaling
+from basketry.operators import catalog, companions, datasets, features, forms, history, metrics, ranking, requests, scaling
 from basketry.plans import recommend
 from basketry.plans.features_job import FeatureTables, build_features, write_feature_datasets
 from basketry.plans.model_job import refresh_model
@@ -304,9 +304,10 @@ def enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with their lists; the lists are checkpointed so that the join can split a user with many requests."""
     _, lists = _fixed_user_lists(spark, data_dir)
     usable = requests.usable_requests(_requests(spark, data_dir)).select("request_id", "user_id")
-    return ranking.collect_recommendations(usable, ranking.recommendation_lists(lists))
+    return ranking.collect_recommendations(usable, ranking.recommendation_lists(lists).checkpoint(eager=True))
 
 
 def collect_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +330,27 @@ def eval_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.eval_auc(ranking.fixed_scorer(_tables(spark, data_dir, reuse=True).scaled_train))
 
 
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the fixed scorer's lists predict each customer's next basket, per list length."""
+    tables = _tables(spark, data_dir, reuse=True)
+    lists = ranking.top_k_products(ranking.fixed_scorer(tables.serving).select("user_id", "product_id", "probability"))
+    return metrics.backtest_recommendations(tables.labels, lists)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten products that most often share an order with it."""
+    return companions.bought_together(_tables(spark, data_dir).history)
+
+
+def measure_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and list position, how often a shown product was put in the cart within a day."""
+    lists = top_k_products(spark, data_dir).select("user_id", "product_id", "rank").checkpoint(eager=True)
+    usable = requests.usable_requests(_requests(spark, data_dir))
+    shown = usable.select("user_id", "received_at").join(lists, "user_id")
+    added = requests.explode_cart(usable.filter(F.col("event") == "add_to_cart"), ("received_at",))
+    return metrics.recommendation_uptake(shown, added.filter(F.col("product_id").isNotNull()))
+
+
 # ---- requests ------------------------------------------------------------------------------
 
 

@@ -147,6 +147,17 @@ train_scored AS (
 score_groups AS (
   SELECT p, count(*) FILTER (WHERE y = 1) AS np, count(*) FILTER (WHERE y = 0) AS nn FROM train_scored GROUP BY p
 ),
+bought AS (SELECT DISTINCT user_id, product_id FROM labels),
+full_lists AS (
+  SELECT user_id, product_id, row_number() OVER (PARTITION BY user_id ORDER BY {probability} DESC, product_id) AS rank
+  FROM serving
+),
+lengths AS (SELECT CAST(unnest(range(1, {TOP_K} + 1)) AS INTEGER) AS k),
+user_hits AS (
+  SELECT k, b.user_id, count(*) AS bought, count(*) FILTER (WHERE rank <= k) AS hits
+  FROM lengths CROSS JOIN bought b LEFT JOIN full_lists f ON b.user_id = f.user_id AND b.product_id = f.product_id
+  GROUP BY k, b.user_id
+),
 below AS (
   SELECT p, np, nn, coalesce(sum(nn) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
   FROM score_groups
@@ -158,6 +169,10 @@ below AS (
         "eval_logloss": f"""WITH {ctes}
 SELECT count(*)::BIGINT AS n, avg(-(y * ln({clipped}) + (1 - y) * ln(1 - {clipped})))::DOUBLE AS logloss
 FROM train_scored""",
+        "backtest_recommendations": f"""WITH {ctes}
+SELECT k, count(*) AS users, sum(hits)::BIGINT AS hits, avg(hits / k) AS precision, avg(hits / bought) AS recall,
+       avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate
+FROM user_hits GROUP BY k""",
         "eval_auc": f"""WITH {ctes},
 totals AS (SELECT sum(np) AS n_pos, sum(nn) AS n_neg, sum(np * neg_below + 0.5 * np * nn) AS wins FROM below)
 SELECT n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
@@ -170,4 +185,5 @@ RANKING_SQL = _ranking_sql()
 TOP_K_PRODUCTS_SQL = RANKING_SQL["top_k_products"]
 ENRICH_RECOMMENDATIONS_SQL = RANKING_SQL["enrich_recommendations"]
 EVAL_LOGLOSS_SQL = RANKING_SQL["eval_logloss"]
+BACKTEST_RECOMMENDATIONS_SQL = RANKING_SQL["backtest_recommendations"]
 EVAL_AUC_SQL = RANKING_SQL["eval_auc"]

@@ -103,19 +103,20 @@ def usable_requests(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == OK)
 
 
-def explode_cart(classified: DataFrame) -> DataFrame:
+def explode_cart(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per cart entry of every usable request, repeats and order kept.
 
     ``product_text`` is a string entry as sent or an integer entry as decimal
     text; ``product_id`` the entry's integer, or the digits of a string
     entry after trimming blanks. Other entries keep a row with NULLs. A
-    missing or non-array cart gives no rows.
+    missing or non-array cart gives no rows. ``keep`` names further request
+    columns to carry along.
     """
     carts = usable_requests(classified).select(
-        "request_id", "user_id", J.field(F.col("request"), "product_ids").alias("_cart")
+        "request_id", "user_id", *keep, J.field(F.col("request"), "product_ids").alias("_cart")
     )
     exploded = carts.select(
-        "request_id", "user_id", F.posexplode(J.array_items(F.col("_cart"))).alias("position", "item")
+        "request_id", "user_id", *keep, F.posexplode(J.array_items(F.col("_cart"))).alias("position", "item")
     )
     text = J.string_value(F.col("item"))
     number = J.integer_value(F.col("item"))
@@ -125,6 +126,7 @@ def explode_cart(classified: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         F.coalesce(text, J.integer_text(F.col("item"))).alias("product_text"),
         F.coalesce(number, J.digits_value(F.trim(text))).alias("product_id"),
+        *keep,
     )
 
 
@@ -134,12 +136,18 @@ def lookup_user_candidates(usable: DataFrame, serving: DataFrame) -> DataFrame:
 
 
 def build_responses(classified: DataFrame, serving: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The reply of every request: status code, number of recommendations, logged flag, error."""
-    counts = serving.groupBy("user_id").agg(F.count(F.lit(1)).alias("candidates"))
+    """The reply of every request: status code, number of recommendations, logged flag, error.
+
+    The counts are checkpointed: between two plain shuffles adaptive execution
+    splits a user with very many requests, which it does not do beside an
+    aggregate. Requests without a user stay out of the join.
+    """
+    counts = serving.groupBy("user_id").agg(F.count(F.lit(1)).alias("candidates")).checkpoint(eager=True)
     ok = F.col("status") == OK
+    answered = usable_requests(classified).select("request_id", "status", "user_id").join(counts, "user_id", "left")
+    others = classified.filter(~ok).select("request_id", "status")
     return (
-        classified.select("request_id", "status", "user_id")
-        .join(counts, "user_id", "left")
+        answered.unionByName(others, allowMissingColumns=True)
         .select(
             "request_id",
             F.when(F.col("status") == MALFORMED, F.lit(500)).otherwise(F.lit(200)).alias("status_code"),

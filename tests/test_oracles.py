@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketry import jobs
-from basketry.operators import catalog, datasets, features, forms, history, ranking
+from basketry.operators import catalog, companions, datasets, features, forms, history, ranking
 from basketry.sources import exchange, raw
 from oracle import assert_same_rows
 
@@ -40,6 +40,8 @@ CASES = {
     "test_set": (jobs.test_set, datasets.TEST_SET_SQL),
     "top_k_products": (jobs.top_k_products, ranking.TOP_K_PRODUCTS_SQL),
     "enrich_recommendations": (jobs.enrich_recommendations, ranking.ENRICH_RECOMMENDATIONS_SQL),
+    "backtest_recommendations": (jobs.backtest_recommendations, ranking.BACKTEST_RECOMMENDATIONS_SQL),
+    "bought_together": (jobs.bought_together, companions.BOUGHT_TOGETHER_SQL),
     "eval_logloss": (jobs.eval_logloss, ranking.EVAL_LOGLOSS_SQL),
     "eval_auc": (jobs.eval_auc, ranking.EVAL_AUC_SQL),
     "table_row_counts": (jobs.table_row_counts, raw.TABLE_ROW_COUNTS_SQL),
@@ -50,7 +52,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", ["validate_cart_forms", "attach_predictions", "table_row_counts", "product_features"])
+@pytest.mark.parametrize("name", ["validate_cart_forms", "attach_predictions", "table_row_counts", "product_features", "bought_together"])
 def test_matches_sql_on_odd_rows(spark, name):
     import os
 
