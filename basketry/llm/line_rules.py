@@ -30,10 +30,10 @@ MIN_WORDS_LEFT = 0.3
 _SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _SCANNED = (
-    "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, lines array<struct<line: long, words: int, seen_with: long>>"
+    "doc_id long, host string, digest long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    "n_repeat_words long, lines array<struct<line: long, words: int>>"
 )
-_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32()), ("seen_with", pa.int64())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))
 
 
 def repeated_words(documents: list[list[bytes]], window: int = WINDOW) -> np.ndarray:
@@ -63,6 +63,10 @@ def repeated_words(documents: list[list[bytes]], window: int = WINDOW) -> np.nda
     return sums[ends] - sums[ends - lengths]
 
 
+def _signed_hash(value: bytes) -> int:
+    return xxhash.xxh64_intdigest(value) - (1 << 63)
+
+
 def _lines(text: bytes) -> tuple[list[dict], int]:
     """Distinct normalised lines of a text, and how many of its lines repeat an earlier one."""
     raw, repeats, found = set(), 0, {}
@@ -74,11 +78,8 @@ def _lines(text: bytes) -> tuple[list[dict], int]:
             repeats += 1
             continue
         raw.add(line)
-        key = xxhash.xxh64_intdigest(b" ".join(words).lower()) - (1 << 63)
-        found[key] = len(words)
-    longest = sorted(found, key=lambda key: (-found[key], key))[:2]
-    other = {longest[0]: longest[-1]} if longest else {}
-    return [{"line": key, "words": n, "seen_with": other.get(key, longest[0])} for key, n in found.items()], repeats
+        found[_signed_hash(b" ".join(words).lower())] = len(words)
+    return [{"line": key, "words": n} for key, n in found.items()], repeats
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +91,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [
                 batch.column("doc_id"),
                 batch.column("host"),
+                pa.array([_signed_hash(text) for text in texts], pa.int64()),
                 pa.array([len(words) for words in documents], pa.int64()),
                 pa.array(code_points, pa.int64()),
                 pa.array([len(text) - len(text.translate(None, _SYMBOLS)) for text in texts], pa.int64()),
@@ -97,18 +99,18 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(repeated_words(documents), pa.int64()),
                 pa.array(lines, _LINES),
             ]
-            names = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
+            names = ["doc_id", "host", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def boilerplate_lines(lines: DataFrame, hosts: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """(host, line) of every line above both limits.
 
-    Copies of one document count once: documents that hold a line are told
-    apart by the longest other line they show it with. The distinct step
-    spreads a very common line over its companions before it is counted.
+    Documents are told apart by the digest of their whole text, here and in
+    ``hosts``, so exact copies count once. The distinct step spreads a very
+    common line over its documents before it is counted.
     """
-    seen = lines.select("host", "line", "seen_with").distinct()
+    seen = lines.select("host", "line", "digest").distinct()
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") > max_documents)
     return (
         counts.join(hosts, "host")
@@ -134,8 +136,8 @@ def judge_documents(
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     scanned = stored(texts_of(docs, host=source).mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id()))
-    lines = scanned.select("row", "host", F.inline("lines"))
-    hosts = scanned.groupBy("host").agg(F.count("*").alias("host_documents"))
+    lines = scanned.select("row", "host", "digest", F.inline("lines"))
+    hosts = scanned.select("host", "digest").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
     common = stored(boilerplate_lines(lines, hosts, max_line_documents, max_line_share))
     removed = (
         lines.select("row", "host", "line", "words")
@@ -146,7 +148,7 @@ def judge_documents(
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
     return (
-        scanned.drop("lines", "host")
+        scanned.drop("lines", "host", "digest")
         .join(removed, "row", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withColumn("base_failed", failed)

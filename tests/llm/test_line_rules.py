@@ -52,6 +52,17 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert {n for n, keep in kept.items() if not keep} == set(range(20))
 
 
+def test_lines_that_always_stand_together_are_boilerplate(spark):
+    notice, footer = (" ".join(f"{name}{i}" for i in range(20)) for name in ("cookie", "legal"))
+    rows = [(n, "hot", f"{notice}\nown words {n}\n{footer}") for n in range(11)]
+    rows += [(100 + n, "copied", f"{notice}\n{footer}") for n in range(2000)]
+    rows += [(5000 + n, "copied", f"{notice}\nown words {n}") for n in range(10)]
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {row.doc_id: row.removed_words for row in judged if row.removed_words} == {
+        **{n: 40 for n in range(11)}, **{100 + n: 20 for n in range(2000)}, **{5000 + n: 20 for n in range(10)}}
+    assert {row.doc_id for row in judged if row.kept} == set(range(100, 2100))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert line_rules.judge_documents(docs).count() == 0
