@@ -8,6 +8,7 @@ and a document that keeps too few words without them is rejected.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,17 +69,14 @@ def _signed_hash(value: bytes) -> int:
 
 
 def _lines(text: bytes) -> tuple[list[dict], int]:
-    """Distinct normalised lines of a text, and how many of its lines repeat an earlier one."""
-    raw, repeats, found = set(), 0, {}
-    for line in text.split(b"\n"):
+    """Normalised lines of a text with the words of all their occurrences, and how many lines repeat an earlier one."""
+    repeats, found = 0, {}
+    for line, times in Counter(text.split(b"\n")).items():
         words = line.split()
-        if not words:
-            continue
-        if line in raw:
-            repeats += 1
-            continue
-        raw.add(line)
-        found[_signed_hash(b" ".join(words).lower())] = len(words)
+        if words:
+            repeats += times - 1
+            key = _signed_hash(b" ".join(words).lower())
+            found[key] = found.get(key, 0) + times * len(words)
     return [{"line": key, "words": n} for key, n in found.items()], repeats
 
 
@@ -131,8 +129,8 @@ def judge_documents(
     A null text has no words and fails; a null source is a host of its own;
     repeated rows are judged each; an empty table gives an empty result. Words
     are runs of characters other than ASCII white space. ``removed_words``
-    counts the words in boilerplate lines; ``kept`` is false where the base
-    rules fail or the words left are too few.
+    counts the words in every occurrence of boilerplate lines; ``kept`` is
+    false where the base rules fail or the words left are too few.
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     scanned = stored(texts_of(docs, host=source).mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id()))

@@ -63,6 +63,13 @@ def test_lines_that_always_stand_together_are_boilerplate(spark):
     assert {row.doc_id for row in judged if row.kept} == set(range(100, 2100))
 
 
+def test_every_occurrence_of_a_shared_line_is_removed(spark):
+    shared = ["Reply Share Report", "reply  share report", "Reply Share Report"]
+    rows = [(n, "forum", "\n".join(f"own{n}x{i}\n{shared[i % 3]}" for i in range(30))) for n in range(11)]
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {(row.n_words, row.removed_words, row.base_failed, row.kept) for row in judged} == {(120, 90, False, False)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert line_rules.judge_documents(docs).count() == 0
