@@ -14,6 +14,8 @@ from basketry.settings import shared_dir
 
 # Text bytes that a task turns into arrays at once; a longer single text is one batch.
 BATCH_BYTES = 4 << 20
+# The column that tells stored rows apart.
+ROW_KEY = "_row_key"
 
 
 _PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
@@ -46,6 +48,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` as a stored table with a number of its own for every row in ROW_KEY.
+
+    Unlike doc_id it is never null and never repeats, so what an operator says
+    of a row can be joined back to exactly that row.
+    """
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
+def known_by_key(keyed: DataFrame) -> DataFrame:
+    """The rows of ``with_row_keys`` with their key as doc_id, for operators that report by doc_id."""
+    return keyed.withColumn("doc_id", F.col(ROW_KEY)).drop(ROW_KEY)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Row ranges of a batch with their texts as UTF-8 bytes (null: empty), at most ``most`` bytes each."""
     texts = [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]

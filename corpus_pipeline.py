@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (session, documents, input folder) and returns a DataFrame;
-all but the last return the columns of documents. ``run`` writes every stage's
+all but the last return the columns of documents. Every row is judged and
+changed on its own, also where its doc_id is null or repeats. ``run`` writes every stage's
 result to the shared folder and reads it back as the next one's documents.
 """
 
@@ -13,25 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import decontaminate, line_rules, packing, secrets, simhash
-from basketry.llm.tables import read_table, stored
+from basketry.llm.tables import ROW_KEY, known_by_key, read_table, stored, with_row_keys
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the repetition rules or consist of boilerplate lines."""
-    kept = line_rules.judge_documents(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    keyed = with_row_keys(docs)
+    kept = line_rules.judge_documents(known_by_key(keyed)).filter("kept").select(F.col("doc_id").alias(ROW_KEY))
+    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    kept = simhash.group_near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one row of every group of near copies: the one with the smallest id, or any if none has an id."""
+    keyed = with_row_keys(docs)
+    groups = simhash.group_near_duplicates(known_by_key(keyed)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    kept = groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order)[ROW_KEY].alias(ROW_KEY))
+    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    keyed = with_row_keys(docs)
+    found = decontaminate.find_contamination(known_by_key(keyed), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
