@@ -1,9 +1,9 @@
 """License scans with a positional index of rare notice words.
 
-Notice texts are indexed by word and position. Each file looks up its own
-rarest notice words; where several of them lie as far apart as in a notice,
-they vote for it, and the notice counts if its key phrases are in the file
-too. Three fixed phrases are found on their own. Everything runs as DataFrame
+Every notice is indexed by its own rarest words and their positions. Where
+several of them lie as far apart in a file as in the notice, they vote for it,
+whatever else the file holds; the notice counts if its key phrases are in the
+file too. Three fixed phrases are found on their own. Everything runs as DataFrame
 expressions, over one scan of the texts.
 """
 
@@ -40,7 +40,7 @@ NOTICES = (
 )
 # Words too common in any text to be looked up.
 COMMON = frozenset("a and any are as at for in into is it may not of or that the this to under use with you".split())
-# Rarest notice words looked up per file, and how many of them must agree on a position.
+# Rarest words looked up per notice, and how many of them must agree on a position.
 LOOKED_UP = 10
 MIN_ALIGNED = 3
 MIN_SHARE = 0.6
@@ -91,33 +91,38 @@ def scan_words(docs: DataFrame) -> DataFrame:
 def match_notices(scanned: DataFrame) -> DataFrame:
     """(row, notice_labels, aligned): notices whose rare words and key phrases a file holds."""
     spark = scanned.sparkSession
-    files = F.lit(max(1, scanned.count()))
-    rarity = scanned.select(F.explode("known").alias("word")).groupBy("word").agg(F.log(files / F.count("*")).alias("idf")).collect()
-    if not rarity:
+    files = {row.word: row.files for row in scanned.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("files")).collect()}
+    postings = []
+    for n, (_, notice, _) in enumerate(NOTICES):
+        words = plain(notice)
+        rarest = sorted(files.keys() & set(words), key=lambda word: (files[word], word))[:LOOKED_UP]
+        postings += [(n, word, at) for at, word in enumerate(words) if word in rarest]
+    if not postings:
         return spark.createDataFrame([], "row long, notice_labels array<string>, aligned double")
-    idf = F.create_map(*[F.lit(value) for row in rarity for value in row])
-    rarest = F.slice(F.array_sort(F.transform("known", lambda word: F.struct((-F.element_at(idf, word)).alias("rank"), word.alias("word")))), 1, LOOKED_UP)
-    postings = [(n, word, at) for n, (_, notice, _) in enumerate(NOTICES) for at, word in enumerate(plain(notice)) if word not in COMMON]
     index = spark.createDataFrame(postings, "notice int, word string, notice_at int")
-    notices = spark.createDataFrame([(n, label, list(phrases)) for n, (label, _, phrases) in enumerate(NOTICES)], "notice int, label string, required array<string>")
-    looked_up = scanned.filter("placed is not null").withColumn("rarest", rarest["word"])
-    places = looked_up.select("row", F.inline(F.filter("placed", lambda x: F.array_contains("rarest", x["word"]))))
-    votes = (
-        places.join(index, "word")
-        .groupBy("row", "notice", (F.col("at") - F.col("notice_at")).alias("shift"))
-        .agg(F.count_distinct("word").alias("agree"))
-        .groupBy("row", "notice")
-        .agg(F.max("agree").alias("agree"))
-        .filter(F.col("agree") >= MIN_ALIGNED)
+    notices = spark.createDataFrame(
+        [(n, label, len(plain(notice)), list(phrases)) for n, (label, notice, phrases) in enumerate(NOTICES)],
+        "notice int, label string, length int, required array<string>",
     )
-    held = F.size(F.array_intersect("rarest", "notice_words"))
-    vocabularies = index.groupBy("notice").agg(F.collect_set("word").alias("notice_words"))
+    # Only notices whose key phrases are in the file can count, so only their words are looked up.
+    possible = scanned.filter("size(keys) > 0").join(F.broadcast(notices), F.size(F.array_except("required", "keys")) == 0)
+    places = stored(
+        possible.select("row", "notice", "label", "length", F.inline("placed"))
+        .join(F.broadcast(index), ["notice", "word"])
+        .withColumn("shift", F.col("at") - F.col("notice_at"))
+    )
+    votes = places.groupBy("row", "notice", "label", "length", "shift").agg(F.count_distinct("word").alias("agree")).filter(F.col("agree") >= MIN_ALIGNED)
+    # The words that could have agreed are those in the stretch the notice would cover: parts of two blocks of its length.
+    block = F.floor(F.col("shift") / F.col("length"))
+    stretches = votes.withColumn("block", F.explode(F.array(block, block + 1)))
+    near = places.select("row", "notice", "word", "at", F.floor(F.col("at") / F.col("length")).alias("block"))
     return (
-        votes.join(notices, "notice")
-        .join(vocabularies, "notice")
-        .join(looked_up.select("row", "rarest", "keys"), "row")
-        .withColumn("aligned", F.col("agree") / held)
-        .filter((F.col("aligned") >= MIN_SHARE) & (F.size(F.array_except("required", "keys")) == 0))
+        stretches.join(near, ["row", "notice", "block"])
+        .filter((F.col("at") >= F.col("shift")) & (F.col("at") < F.col("shift") + F.col("length")))
+        .groupBy("row", "notice", "label", "shift", "agree")
+        .agg(F.count_distinct("word").alias("held"))
+        .withColumn("aligned", F.col("agree") / F.col("held"))
+        .filter(F.col("aligned") >= MIN_SHARE)
         .groupBy("row")
         .agg(F.collect_set("label").alias("notice_labels"), F.max("aligned").alias("aligned"))
     )

@@ -37,5 +37,17 @@ def test_phrases_match_python_and_notices_add_labels(spark):
         assert row.labels == texts[text] and 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
 
 
+def test_every_notice_counts_whatever_else_a_file_holds(spark):
+    notices = [notice for _, notice, _ in licenses.NOTICES]
+    prose = " ".join(sorted({word for notice in notices for word in licenses.plain(notice)}))
+    mit, bsd = notices[0], notices[2]
+    texts = [f"{mit}. {bsd}.", ". ".join(notices), *[f"{prose} {notice} {prose}" for notice in notices], *[mit] * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = {row.doc_id: set(row.labels.split(",")) for row in licenses.scan_licenses(docs).collect()}
+    assert labels[0] == {"bsd", "mit"}
+    assert labels[1] == {label for label, *_ in licenses.NOTICES}
+    assert all(label in labels[n] for n, (label, *_) in enumerate(licenses.NOTICES, 2))
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
