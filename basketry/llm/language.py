@@ -19,7 +19,7 @@ from basketry.llm.tables import read_table, texts_of
 
 PROFILE_SIZE = 400
 LONGEST_GRAM = 3
-# Labelled documents that profiles are learned from, about as many at any corpus size.
+# Labelled documents that the profile of each language is learned from, about as many at any corpus size.
 LEARNED_DOCUMENTS = 20_000
 UNKNOWN = "und"
 _BITS = 21
@@ -121,17 +121,19 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def sample(labelled: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows, chosen by a hash of doc_id, or all where there are fewer."""
-    share = min(1.0, most / max(1, labelled.count()))
-    return labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """About ``most`` rows of every lang value, chosen by a hash of doc_id, or all where there are fewer."""
+    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), most / F.count("*")).alias("share"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    return labelled.join(F.broadcast(shares), "lang").filter(chosen).select(*labelled.columns)
 
 
 def identify_languages(docs: DataFrame, learned_documents: int = LEARNED_DOCUMENTS) -> DataFrame:
     """Learns from three of four folds of ``docs`` (doc_id, text, lang) and predicts every row.
 
     Returns doc_id, held_out (the document is in the fold that is never learned
-    from), lang_pred and score. Profiles come from about ``learned_documents``
-    of the other documents. Repeated rows are predicted each; an empty
+    from), lang_pred and score. Every language's profile comes from about
+    ``learned_documents`` of its other documents, or all where there are fewer.
+    Repeated rows are predicted each; an empty
     table gives an empty result; other columns are ignored.
     """
     held_out = fold(F.col("doc_id"), 4) == 2
