@@ -120,11 +120,15 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def in_share(share: Column) -> Column:
+    """Whether a document is in a share (0 to 1) of all, by a hash of its doc_id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
+
+
 def sample(labelled: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows of every lang value, chosen by a hash of doc_id, or all where there are fewer."""
+    """About ``most`` rows of every lang value, or all where there are fewer."""
     shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), most / F.count("*")).alias("share"))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    return labelled.join(F.broadcast(shares), "lang").filter(chosen).select(*labelled.columns)
+    return labelled.join(F.broadcast(shares), "lang").filter(in_share(F.col("share"))).select(*labelled.columns)
 
 
 def identify_languages(docs: DataFrame, learned_documents: int = LEARNED_DOCUMENTS) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.language import fold, sample
+from basketry.llm.language import fold, in_share
 from basketry.llm.tables import read_table, texts_of
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -187,9 +187,11 @@ def train(labelled: DataFrame) -> ToxicityModel:
     Word odds come from about COUNTED_DOCUMENTS rows; the driver gets
     LEXICON_SIZE words and the texts of at most TRAINING_DOCUMENTS rows.
     """
-    odds = word_odds(sample(labelled, COUNTED_DOCUMENTS))
+    total = max(1, labelled.count())
+    share = lambda most: in_share(F.lit(min(1.0, most / total)))
+    odds = word_odds(labelled.filter(share(COUNTED_DOCUMENTS)))
     levels = {word: min(LEVELS - 1, int(2 * value)) for word, value in odds.items()}
-    rows = sample(labelled, TRAINING_DOCUMENTS).orderBy("doc_id", "text").limit(TRAINING_DOCUMENTS).select("text", "toxic").collect()
+    rows = labelled.filter(share(TRAINING_DOCUMENTS)).orderBy("doc_id", "text").limit(TRAINING_DOCUMENTS).select("text", "toxic").collect()
     texts, toxic = [row.text or "" for row in rows], np.array([row.toxic for row in rows], float)
     parts = {(chain, bytes(int(label and level >= 2 * TOXIC_ODDS) for level in chain)) for text, label in zip(texts, toxic, strict=True) for chain in chains(text, levels)}
     chosen = sorted(parts)[:: 1 + len(parts) // TRAINING_CHAINS]
