@@ -12,12 +12,14 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from basketry.llm.tables import read_table, stored, text_slices, texts_of
+from basketry.llm.tables import count_characters, known_by_key, read_table, stored, text_slices, texts_of, unused_name, with_row_keys
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -130,7 +132,8 @@ def judge_documents(
     repeated rows are judged each; an empty table gives an empty result. Words
     are runs of characters other than ASCII white space. ``removed_words``
     counts the words in every occurrence of boilerplate lines; ``kept`` is
-    false where the base rules fail or the words left are too few.
+    false where the base rules fail or the words left are too few;
+    ``boilerplate`` names the lines for ``remove_lines``, null if there are none.
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     scanned = stored(texts_of(docs, host=source).mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id()))
@@ -141,7 +144,7 @@ def judge_documents(
         lines.select("row", "host", "line", "words")
         .join(common, ["host", "line"], "left_semi")
         .groupBy("row")
-        .agg(F.sum("words").alias("removed_words"))
+        .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("boilerplate"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
@@ -155,6 +158,34 @@ def judge_documents(
     )
 
 
+def without_lines(text: str, keys: set[int]) -> str:
+    """A text without the lines whose normalised form has one of the keys."""
+    return "\n".join(line for line in text.split("\n") if not (words := line.encode().split()) or _signed_hash(b" ".join(words).lower()) not in keys)
+
+
+@F.pandas_udf(StringType())
+def remove_lines(text: pd.Series, boilerplate: pd.Series) -> pd.Series:
+    """Texts without the lines that ``judge_documents`` names in ``boilerplate``."""
+    return pd.Series([without_lines(value, set(keys.tolist())) for value, keys in zip(text, boilerplate, strict=True)], dtype=object)
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept, without boilerplate lines and with ``n_chars`` counted anew where it is a column.
+
+    Every row is judged on its own, also where its doc_id is null or repeats.
+    Null and empty texts go; an empty table gives an empty result; all columns
+    of ``docs`` return.
+    """
+    keyed, key = with_row_keys(docs)
+    kept, lines = unused_name(docs, "_kept"), unused_name(docs, "_lines")
+    judged = judge_documents(known_by_key(keyed, key)).filter("not kept or boilerplate is not null")
+    found = stored(judged.select(F.col("doc_id").alias(key), F.col("kept").alias(kept), F.col("boilerplate").alias(lines)))
+    left = keyed.join(found, key, "left").filter(F.coalesce(kept, F.lit(True)))
+    changed = F.col(lines).isNotNull()
+    shorter = remove_lines(F.when(changed, F.col("text")).otherwise(""), F.coalesce(lines, F.array().cast("array<bigint>")))
+    return count_characters(left.withColumn("text", F.when(changed, shorter).otherwise(F.col("text"))), changed).select(*docs.columns)
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are worth keeping, by repetition and shared boilerplate lines?"""
     return judge_documents(read_table(spark, folder, "documents"))

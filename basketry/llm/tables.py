@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,6 @@ from basketry.settings import shared_dir
 
 # Text bytes that a task turns into arrays at once; a longer single text is one batch.
 BATCH_BYTES = 4 << 20
-# The column that tells stored rows apart.
-ROW_KEY = "_row_key"
-
 
 _PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
@@ -48,18 +46,45 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` as a stored table with a number of its own for every row in ROW_KEY.
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with more underscores in front if ``docs`` has such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, and the name of that column.
 
     Unlike doc_id it is never null and never repeats, so what an operator says
-    of a row can be joined back to exactly that row.
+    of a row can be joined back to exactly that row. A table as read from files
+    gets the place of the row there, which is the same in every job; any other
+    one is stored first.
     """
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+    key, file = unused_name(docs, "_row_key"), unused_name(docs, "_row_file")
+    try:
+        placed = docs.withColumns({file: F.col("_metadata.file_path"), key: F.col("_metadata.row_index")})
+    except AnalysisException:
+        return with_row_keys(stored(docs))
+    number = unused_name(placed, "_file_number")
+    # One row per file, of which Spark's driver holds a list anyway.
+    files = stored(placed.select(file).distinct().coalesce(1).withColumn(number, F.monotonically_increasing_id()))
+    numbered = placed.join(F.broadcast(files), file).withColumn(key, F.shiftleft(number, 40) + F.col(key))
+    return numbered.select(*docs.columns, key), key
+
+
+def known_by_key(keyed: DataFrame, key: str) -> DataFrame:
+    """The rows of ``with_row_keys`` with their key as doc_id, for operators that report by doc_id."""
+    return keyed.withColumn("doc_id", F.col(key)).drop(key)
 
 
-def known_by_key(keyed: DataFrame) -> DataFrame:
-    """The rows of ``with_row_keys`` with their key as doc_id, for operators that report by doc_id."""
-    return keyed.withColumn("doc_id", F.col(ROW_KEY)).drop(ROW_KEY)
+def count_characters(docs: DataFrame, changed: Column) -> DataFrame:
+    """``docs`` with the column n_chars, where there is one, counted anew for rows whose text ``changed``."""
+    if "n_chars" not in docs.columns:
+        return docs
+    counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.when(changed, counted).otherwise(F.col("n_chars")))
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
