@@ -14,30 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import decontaminate, line_rules, packing, secrets, simhash
-from basketry.llm.tables import ROW_KEY, known_by_key, read_table, stored, with_row_keys
+from basketry.llm.tables import known_by_key, read_table, stored, with_row_keys
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the repetition rules or consist of boilerplate lines."""
-    keyed = with_row_keys(docs)
-    kept = line_rules.judge_documents(known_by_key(keyed)).filter("kept").select(F.col("doc_id").alias(ROW_KEY))
-    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    """Drops documents that fail the repetition rules or consist of boilerplate lines, and such lines from the others.
+
+    Null and empty texts go.
+    """
+    return line_rules.clean_documents(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of every group of near copies: the one with the smallest id, or any if none has an id."""
-    keyed = with_row_keys(docs)
-    groups = simhash.group_near_duplicates(known_by_key(keyed)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
-    kept = groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order)[ROW_KEY].alias(ROW_KEY))
-    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    """Keeps one row of every group of near copies: the one with the smallest id, or any if none has an id.
+
+    Null and empty texts are copies of each other.
+    """
+    keyed, key = with_row_keys(docs)
+    groups = stored(simhash.group_near_duplicates(known_by_key(keyed, key)).select(F.col("doc_id").alias(key), "component_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order)[key].alias(key))
+    return keyed.join(stored(groups.join(kept, key, "left_anti").select(key)), key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    keyed = with_row_keys(docs)
-    found = decontaminate.find_contamination(known_by_key(keyed), read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(found.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(*docs.columns)
+    """Drops documents that hold a passage of the benchmark; null and empty texts hold none."""
+    keyed, key = with_row_keys(docs)
+    found = decontaminate.find_contamination(known_by_key(keyed, key), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(stored(found.select(F.col("doc_id").alias(key))), key, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
