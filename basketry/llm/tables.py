@@ -24,8 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def let_workers_import(spark: SparkSession) -> None:
-    """Python workers import this package from where the driver has it."""
+    """Python workers import this package from where the driver has it, and get rows in batches of bounded size."""
     spark.sparkContext.environment.setdefault("PYTHONPATH", _PACKAGE_ROOT)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def texts_of(docs: DataFrame, **others: Column) -> DataFrame:
