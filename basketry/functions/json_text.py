@@ -46,6 +46,10 @@ def is_object(value: Column) -> Column:
     return kind(value).startswith("OBJECT")
 
 
+def is_array(value: Column) -> Column:
+    return kind(value).startswith("ARRAY")
+
+
 def field(value: Column, key: str) -> Column:
     """The variant at a top-level key of an object; NULL when absent."""
     return F.try_variant_get(value, f"$['{key}']", "variant")
@@ -73,6 +77,15 @@ def integer_text(value: Column) -> Column:
     return F.when(kind(value) == "BIGINT", F.try_variant_get(value, "$", "string")).when(beyond, wide.cast("string"))
 
 
+def long_integer_text(value: Column, text: Column, key: str, position: Column) -> Column:
+    """The digits of a JSON integer that no number type holds, from the array at ``key`` of the JSON ``text``; NULL for others.
+
+    The variant keeps such an integer as a rounded DOUBLE.
+    """
+    written = F.get(F.from_json(text, f"`{key}` array<string>").getField(key), position)
+    return F.when((kind(value) == "DOUBLE") & written.rlike(r"^-?[0-9]+\z"), written)
+
+
 def digits_value(text: Column) -> Column:
     """The bigint of a text made of ASCII digits only; NULL otherwise or out of range."""
     return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
@@ -80,7 +93,7 @@ def digits_value(text: Column) -> Column:
 
 def array_items(value: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for other kinds."""
-    return F.when(kind(value).startswith("ARRAY"), value.try_cast("array<variant>"))
+    return F.when(is_array(value), value.try_cast("array<variant>"))
 
 
 def object_entries(value: Column) -> Column:

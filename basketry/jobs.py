@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.ml import model as M
-from basketry.operators import catalog, companions, datasets, features, forms, history, metrics, ranking, requests, scaling
+from basketry.operators import catalog, companions, datasets, features, forms, history, metrics, past_orders, ranking, requests, scaling
 from basketry.plans import recommend
 from basketry.plans.features_job import FeatureTables, build_features, write_feature_datasets
 from basketry.plans.model_job import refresh_model
 from basketry.settings import FEATURES, SCALED, prepare_session, workspace
 from basketry.sources import exchange, raw as raw_tables, store
-from basketry.streaming import archive, forms_stream, requests_stream
+from basketry.streaming import archive, cart_stream, forms_stream, requests_stream
 
 # ---- inputs -------------------------------------------------------------------------
 
@@ -161,6 +161,14 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tables(spark, data_dir).training_set
 
 
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes a training row for every line of every past order, with features as before it, and reads them back."""
+    tables = _tables(spark, data_dir)
+    root = f"{workspace(spark, data_dir)}/features"
+    store.write_dataset(past_orders.training_history(tables.raw.orders, tables.history, tables.product_features), root, "training_history")
+    return store.read_dataset(spark, root, "training_history")
+
+
 def test_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test order expanded to the products its user bought before."""
     tables = _tables(spark, data_dir)
@@ -215,30 +223,30 @@ def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.select_model_inputs(_tables(spark, data_dir, reuse=True).serving_subset)
 
 
-def _write_test_sets(spark: SparkSession, data_dir: str, tables: FeatureTables) -> tuple[DataFrame, DataFrame]:
-    """Writes the raw and the scaled test rows as datasets and reads both back."""
+def _scaled_test_rows(spark: SparkSession, data_dir: str, tables: FeatureTables) -> DataFrame:
+    """Writes the raw test rows as a dataset, and returns them as read back, scaled and with their ids."""
     raw_rows = datasets.test_set_raw(
         datasets.test_candidates(tables.raw.orders, tables.candidate_pairs), tables.user_features, tables.product_features
     )
     root = f"{workspace(spark, data_dir)}/features"
     store.write_dataset(raw_rows, root, "test")
-    store.write_dataset(datasets.test_set(store.read_dataset(spark, root, "test"), tables.scaler), root, "test_scaled")
-    return store.read_dataset(spark, root, "test"), store.read_dataset(spark, root, "test_scaled")
+    return datasets.test_set(store.read_dataset(spark, root, "test"), tables.scaler)
 
 
 def test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled test rows, scaled with the training scaler."""
-    return _write_test_sets(spark, data_dir, _tables(spark, data_dir, reuse=True))[1]
+    return _scaled_test_rows(spark, data_dir, _tables(spark, data_dir, reuse=True))
 
 
 def write_test_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the raw and the scaled test rows as two datasets; the rows of both as read back."""
-    raw_rows, scaled = _write_test_sets(spark, data_dir, _tables(spark, data_dir, reuse=True))
+    """Writes the raw test rows, and the scaled ones without ids, as two datasets; the rows of both as read back."""
+    root = f"{workspace(spark, data_dir)}/features"
+    store.write_dataset(_scaled_test_rows(spark, data_dir, _tables(spark, data_dir, reuse=True)).select(*SCALED), root, "test_scaled")
     plain = [F.col(name).cast("double").alias(name) for name in FEATURES]
     own = [F.col(name).alias(feature) for name, feature in zip(SCALED, FEATURES)]
     no_id = F.lit(None).cast("bigint")
-    return raw_rows.select(F.lit("test").alias("dataset"), "user_id", "product_id", *plain).union(
-        scaled.select(F.lit("test_scaled").alias("dataset"), no_id.alias("user_id"), no_id.alias("product_id"), *own)
+    return store.read_dataset(spark, root, "test").select(F.lit("test").alias("dataset"), "user_id", "product_id", *plain).union(
+        store.read_dataset(spark, root, "test_scaled").select(F.lit("test_scaled").alias("dataset"), no_id.alias("user_id"), no_id.alias("product_id"), *own)
     )
 
 
@@ -514,7 +522,7 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with the current model's reorder probability."""
     _, model, params = _current(spark, data_dir)
-    _, scaled = _write_test_sets(spark, data_dir, _model_tables(spark, data_dir, params))
+    scaled = _scaled_test_rows(spark, data_dir, _model_tables(spark, data_dir, params))
     return M.score(model, scaled, ("user_id", "order_id", "product_id"))
 
 
@@ -601,7 +609,7 @@ def _user_lists_table(spark: SparkSession, data_dir: str) -> str:
 def _run_request_stream(spark: SparkSession, data_dir: str, answer: bool = True) -> requests_stream.RequestSinks:
     """Runs the request stream over every record available now and returns its sinks."""
     prepare_session(spark)
-    lists = _user_lists_table(spark, data_dir) if answer else None
+    lists = (lambda: _user_lists_table(spark, data_dir)) if answer else None
     name = "requests" if answer else "routing"
     sinks = requests_stream.RequestSinks(f"{workspace(spark, data_dir)}/streams/{name}")
     query = requests_stream.start_request_stream(
@@ -638,6 +646,13 @@ def route_failed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_stream.read_sink(spark, sinks, sinks.outcomes).select("request_id", "outcome", "reason", "raw")
 
 
+def track_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the cart stream; every product in an open cart and when it was last put there."""
+    root = f"{workspace(spark, data_dir)}/streams/carts"
+    cart_stream.start_cart_stream(spark, f"{data_dir.rstrip('/')}/api_requests.parquet", root, available_now=True).awaitTermination()
+    return cart_stream.read_carts(spark, root)
+
+
 def ingest_cart_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cart-form stream; every form's outcome and request text."""
     prepare_session(spark)

@@ -103,6 +103,11 @@ def usable_requests(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == OK)
 
 
+def has_cart(request: Column) -> Column:
+    """True when a request names its products in a list, even an empty one."""
+    return F.coalesce(J.is_array(J.field(request, "product_ids")), F.lit(False))
+
+
 def explode_cart(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per cart entry of every usable request, repeats and order kept.
 
@@ -113,18 +118,19 @@ def explode_cart(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     columns to carry along.
     """
     carts = usable_requests(classified).select(
-        "request_id", "user_id", *keep, J.field(F.col("request"), "product_ids").alias("_cart")
+        "request_id", "user_id", *keep, J.field(F.col("request"), "product_ids").alias("_cart"), "request_text"
     )
     exploded = carts.select(
-        "request_id", "user_id", *keep, F.posexplode(J.array_items(F.col("_cart"))).alias("position", "item")
+        "request_id", "user_id", *keep, F.posexplode(J.array_items(F.col("_cart"))).alias("position", "item"), "request_text"
     )
     text = J.string_value(F.col("item"))
+    very_long = J.long_integer_text(F.col("item"), F.col("request_text"), "product_ids", F.col("position"))
     number = J.integer_value(F.col("item"))
     return exploded.select(
         "request_id",
         "user_id",
         F.col("position").cast("int").alias("position"),
-        F.coalesce(text, J.integer_text(F.col("item"))).alias("product_text"),
+        F.coalesce(text, J.integer_text(F.col("item")), very_long).alias("product_text"),
         F.coalesce(number, J.digits_value(F.trim(text))).alias("product_id"),
         *keep,
     )

@@ -25,6 +25,7 @@ failed write fails the batch, which the query replays from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,8 +125,12 @@ def outcomes(classified: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(fresh: DataFrame, batch_id: int, sinks: RequestSinks, lists_table: str | None) -> None:
-    """Routes, answers and logs the new requests of one micro-batch; without a list table it only routes."""
+def process_batch(fresh: DataFrame, batch_id: int, sinks: RequestSinks, lists_table: str | Callable[[], str] | None) -> None:
+    """Routes, answers and logs the new requests of one micro-batch; without a list table it only routes.
+
+    A function as ``lists_table`` is asked at every batch, so a running stream
+    follows a table that moves with each new model.
+    """
     spark = fresh.sparkSession
     prepare_session(spark)
     if store.batch_committed(spark, sinks.commits, batch_id):
@@ -142,6 +147,7 @@ def process_batch(fresh: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
             store.write_batch_output(seen, sinks.answers, batch_id, attempt, ("received_date",))
             store.commit_batch(spark, sinks.commits, batch_id, attempt)
             return
+        lists_table = lists_table() if callable(lists_table) else lists_table
         published = store.read_current(spark, lists_table)
         if published is None:
             raise FileNotFoundError(f"no recommendation lists are published in {lists_table}")
@@ -170,7 +176,7 @@ def process_batch(fresh: DataFrame, batch_id: int, sinks: RequestSinks, lists_ta
 def start_request_stream(
     spark: SparkSession,
     source: str,
-    lists_table: str | None,
+    lists_table: str | Callable[[], str] | None,
     sinks: RequestSinks,
     available_now: bool = False,
     interval: str = "60 seconds",
