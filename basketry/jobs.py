@@ -20,7 +20,7 @@ from basketry.plans import recommend
 from basketry.plans.features_job import FeatureTables, build_features, write_feature_datasets
 from basketry.plans.model_job import refresh_model
 from basketry.settings import FEATURES, SCALED, prepare_session, workspace
-from basketry.sources import exchange, raw as raw_tables, store
+from basketry.sources import exchange, keyed, raw as raw_tables, store
 from basketry.streaming import archive, cart_stream, forms_stream, requests_stream
 
 # ---- inputs -------------------------------------------------------------------------
@@ -250,11 +250,18 @@ def write_test_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Rows written once as a dataset, so that publishing them does not compute them again."""
+    root = f"{workspace(spark, data_dir)}/to_publish"
+    store.write_dataset(rows, root, name)
+    return store.read_dataset(spark, root, name)
+
+
 def _publish(spark: SparkSession, data_dir: str, rows: DataFrame, name: str, key: str) -> DataFrame:
     """Upserts rows into a keyed table and reads the published table back."""
     root = f"{workspace(spark, data_dir)}/tables/{name}"
-    store.upsert_keyed_table(rows, root, (key,))
-    return store.read_current(spark, root)
+    keyed.upsert(_stored(rows, spark, data_dir, name), root, (key,))
+    return keyed.read_table(spark, root)
 
 
 def publish_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,18 +386,22 @@ def explode_cart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every serving row of each usable request's user."""
-    serving = _tables(spark, data_dir, reuse=True).serving_subset
+    """Every serving row of each usable request's user, from the ranges of the serving table that hold these users."""
+    root = f"{workspace(spark, data_dir)}/tables/user_candidates"
+    rows = _stored(_tables(spark, data_dir, reuse=True).serving_subset, spark, data_dir, "user_candidates")
+    keyed.replace_table(rows, root, ("user_id", "product_id"))
     usable = requests.usable_requests(_requests(spark, data_dir))
-    return requests.lookup_user_candidates(usable, serving).select("request_id", "user_id", "product_id")
+    return requests.lookup_user_candidates(usable, keyed.lookup(root, usable, "user_id")).select("request_id", "user_id", "product_id")
 
 
 def lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product metadata of the distinct products that carts name."""
     raw = _raw(spark, data_dir)
     keys = requests.explode_cart(_requests(spark, data_dir)).select("product_id").distinct()
+    root = f"{workspace(spark, data_dir)}/tables/metadata_by_product"
     metadata = catalog.product_metadata(raw.products, raw.aisles, raw.departments)
-    return catalog.lookup_by_keys(metadata, keys)
+    keyed.replace_table(_stored(metadata, spark, data_dir, "metadata_by_product"), root, ("product_id",))
+    return keyed.lookup(root, keys, "product_id")
 
 
 def cart_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The product dimension: flattening, key lookups and naming recommendations.
+"""The product dimension: flattening it and naming recommendations.
 
 ``aisles`` and ``departments`` are small dimension tables, so the planner
 broadcasts them by their measured file size; nothing here forces a broadcast
@@ -28,11 +28,6 @@ def product_metadata(products: DataFrame, aisles: DataFrame, departments: DataFr
     )
 
 
-def lookup_by_keys(table: DataFrame, keys: DataFrame, key: str = "product_id") -> DataFrame:
-    """Rows of a keyed table for a set of keys; absent keys give no row, repeats none."""
-    return table.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_semi")
-
-
 def enrich_recommendations(ranked: DataFrame, metadata: DataFrame) -> DataFrame:
     """Adds product name, department and aisle to ranked rows.
 

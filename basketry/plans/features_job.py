@@ -19,7 +19,7 @@ from basketry.operators import catalog, datasets, features
 from basketry.operators import history as history_ops
 from basketry.operators.scaling import Scaler, export_scaler_params, scaler_from_statistics, scaler_statistics
 from basketry.settings import SERVING_USER_CAP
-from basketry.sources import store
+from basketry.sources import keyed, store
 from basketry.sources.raw import RawTables, table_row_counts
 
 
@@ -155,7 +155,7 @@ def build_features(
     store.publish_version(tables.metadata, layout.metadata_table, sort_by=("product_id",))
     published = tables.serving_subset
     store.write_dataset(published, layout.datasets, "serving_rows")
-    store.upsert_keyed_table(
+    keyed.upsert(
         store.read_dataset(published.sparkSession, layout.datasets, "serving_rows"),
         layout.serving_table,
         ("user_id", "product_id"),

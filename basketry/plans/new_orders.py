@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketry.operators.features import pair_history
 from basketry.operators.history import history_from_lines, prior_orders
 from basketry.settings import PRODUCT_FEATURES, USER_FEATURES, prepare_session
-from basketry.sources import store
+from basketry.sources import keyed, store
 
 _ADDED_UP = {
     "user_id": ("periods", "orders", "lines", "user_products", "user_distinct_products", "reorders", "repeat_lines"),
@@ -93,7 +93,7 @@ def add_orders(spark: SparkSession, root: str, batch_id: int, orders: DataFrame,
         store.commit_batch(spark, f"{root}/_commits", batch_id, attempt)
     for key, name, rows in (("user_id", "user_features", user_rows), ("product_id", "product_features", lambda totals: totals)):
         changed = _stored(spark, root, key).filter(F.col("batch_id") == batch_id).select(key)
-        store.upsert_keyed_table(rows(latest_totals(spark, root, key, changed)), f"{root}/{name}", (key,))
+        keyed.upsert(rows(latest_totals(spark, root, key, changed)), f"{root}/{name}", (key,))
 
 
 def features_by_batch(spark: SparkSession, root: str) -> DataFrame:

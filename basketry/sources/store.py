@@ -1,7 +1,6 @@
-"""Datasets, keyed tables and append-only entry lists in a shared folder.
+"""Datasets and append-only entry lists in a shared folder.
 
-Nothing here deletes or overwrites a path. A *versioned table* (a dataset
-replaced as a whole on every write, or a keyed table updated by upsert) is a
+Nothing here deletes or overwrites a path. A *versioned table* is a
 folder of immutable version directories plus an append-only list of version
 entries; the newest entry names the current version. A write goes to a new
 version directory, and the entry is appended only after the data is
@@ -44,12 +43,15 @@ def read_entries(spark: SparkSession, entries_path: str) -> DataFrame | None:
         raise
 
 
-def latest_entry(spark: SparkSession, entries_path: str, column: str) -> str | None:
+def latest_row(spark: SparkSession, entries_path: str) -> dict[str, str] | None:
+    """The newest entry of a list, or None when it has none yet."""
     entries = read_entries(spark, entries_path)
-    if entries is None or column not in entries.columns:
-        return None
-    row = entries.orderBy(F.col("written_at").desc()).select(column).first()
-    return None if row is None else row[0]
+    row = None if entries is None else entries.orderBy(F.col("written_at").desc()).first()
+    return None if row is None else row.asDict()
+
+
+def latest_entry(spark: SparkSession, entries_path: str, column: str) -> str | None:
+    return (latest_row(spark, entries_path) or {}).get(column)
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
@@ -58,10 +60,13 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
-    version = current_version(spark, table_root)
-    if version is None:
+    """All rows of the current version, which must be one folder; None when there is no version."""
+    entry = latest_row(spark, f"{table_root.rstrip('/')}/{VERSIONS}")
+    if entry is None:
         return None
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{version}")
+    if entry.get("range_bits") is not None:
+        raise ValueError(f"{table_root} is laid out by key ranges; read it with keyed.read_table")
+    return spark.read.parquet(f"{table_root.rstrip('/')}/{entry['version']}")
 
 
 def publish_version(df: DataFrame, table_root: str, sort_by: tuple[str, ...] = (), version: str | None = None) -> str:
@@ -93,24 +98,14 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return current
 
 
-def upsert(old: DataFrame | None, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def merge_rows(old: DataFrame | None, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Rows of ``new`` plus rows of ``old`` whose key is not among them."""
     if old is None:
         return new
-    kept = old.join(new.select(*keys), list(keys), "left_anti")
+    kept = old.join(new.select(*keys), list(keys), "left_anti").select(*old.columns)
     return kept.unionByName(new.select(*old.columns))
 
 
-def upsert_keyed_table(new: DataFrame, table_root: str, keys: tuple[str, ...]) -> str:
-    """Publishes rows by key into a keyed table as a new version.
-
-    The same key is replaced, other keys stay; stale keys are never deleted.
-    Returns the new version.
-    """
-    old = read_current(new.sparkSession, table_root)
-    return publish_version(upsert(old, new, keys), table_root, sort_by=keys)
-
-
 def export_csv_lines(df: DataFrame, root: str) -> str:
     """Writes a one-column text frame as headerless, unquoted CSV lines in a new
     folder below ``root``; returns that folder."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketry.operators import catalog, datasets, features, history, metrics, ranking, scaling
 from basketry.plans.features_job import FeatureTables
 from basketry.settings import FEATURES
-from basketry.sources import store
+from basketry.sources import keyed, store
 from basketry.sources.raw import (
     AISLES_SCHEMA,
     DEPARTMENTS_SCHEMA,
@@ -201,11 +201,11 @@ def test_upsert_replaces_same_keys(spark, tmp_path):
     root = str(tmp_path / "keyed")
     store.publish_version(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), root)
     new = spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string")
-    store.upsert_keyed_table(new, root, ("k",))
-    first = sorted(tuple(r) for r in store.read_current(spark, root).collect())
+    keyed.upsert(new, root, ("k",))
+    first = sorted(tuple(r) for r in keyed.read_table(spark, root).collect())
     assert first == [(1, "a"), (2, "c"), (3, "d")]
-    store.upsert_keyed_table(new, root, ("k",))
-    assert sorted(tuple(r) for r in store.read_current(spark, root).collect()) == first
+    keyed.upsert(new, root, ("k",))
+    assert sorted(tuple(r) for r in keyed.read_table(spark, root).collect()) == first
 
 
 def test_report_text_and_order(spark):

@@ -7,7 +7,7 @@ import random
 from basketry.operators import features
 from basketry.operators.history import history_from_lines
 from basketry.plans import new_orders
-from basketry.sources import store
+from basketry.sources import keyed
 
 ORDERS = "order_id long, user_id long, eval_set string, order_number int, order_dow int, order_hour_of_day int, days_since_prior double"
 LINES = "order_id long, product_id long, add_to_cart_order int, reordered int"
@@ -28,9 +28,9 @@ def test_tables_equal_a_full_computation_after_every_batch(spark, tmp_path):
         so_far = spark.createDataFrame([order for order in orders if order[3] <= last], ORDERS)
         pairs = features.pair_history(history_from_lines(spark.createDataFrame(lines, LINES), so_far))
         users = {tuple(row) for row in features.user_features(so_far, pairs).collect()}
-        assert {tuple(row) for row in store.read_current(spark, f"{root}/user_features").collect()} == users
+        assert {tuple(row) for row in keyed.read_table(spark, f"{root}/user_features").collect()} == users
         products = {tuple(row) for row in features.product_features(pairs).collect()}
-        assert {tuple(row) for row in store.read_current(spark, f"{root}/product_features").collect()} == products
+        assert {tuple(row) for row in keyed.read_table(spark, f"{root}/product_features").collect()} == products
         here = {order[1] for order in new}
         found = new_orders.features_by_batch(spark, root).filter(f"batch = {batch}").drop("batch").collect()
         assert {tuple(row) for row in found} == {row for row in users if row[0] in here}
