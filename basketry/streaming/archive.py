@@ -6,11 +6,15 @@ an attempt that failed before its commit is never archived. Each record
 becomes one line of uncompressed text under ``year=/month=/day=/hour=`` folders
 of its UTC arrival time, every 60 seconds. Files of one archive attempt lie in
 an ``attempt=`` folder below the hour and count once the attempt is committed,
-so a restart neither loses nor repeats a line.
+so a restart neither loses nor repeats a line. Small files of an hour are
+merged later, while streams go on.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from basketry.sources import store
 
 COMMIT_SCHEMA = "written_at string, attempt string, batch_id long"
 HOUR = ("year", "month", "day", "hour")
+MERGED_FILE_BYTES = 128 << 20
 
 
 def archive_lines(log: DataFrame) -> DataFrame:
@@ -66,9 +71,77 @@ def start_archive(
     return writer.start()
 
 
+def _counting(spark: SparkSession, archive_path: str) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows of a frame with hour and attempt columns that count now.
+
+    An attempt counts once it is committed, in the hours where no merge has
+    replaced it. Ask for this before listing files: entries only name files
+    that exist by then, and none is ever removed.
+    """
+    merges = store.read_entries(spark, f"{archive_path}/_merges")
+    commits = store.read_entries(spark, f"{archive_path}/_commits")
+    attempts = [entries.select("attempt") for entries in (commits, merges) if entries is not None]
+    if not attempts:
+        return lambda rows: rows.limit(0)
+    committed = functools.reduce(DataFrame.union, attempts).distinct()
+    if merges is None:
+        return lambda rows: rows.join(committed, "attempt", "left_semi")
+    replaced = merges.select(*HOUR, F.col("replaced").alias("attempt"))
+    return lambda rows: rows.join(committed, "attempt", "left_semi").join(replaced, [*HOUR, "attempt"], "left_anti")
+
+
+def _lines(spark: SparkSession, archive_path: str, *folders: str) -> DataFrame:
+    columns = ", ".join(f"{name} string" for name in ("value", *HOUR, "attempt"))
+    files = f"{archive_path}/files"
+    return spark.read.schema(columns).option("basePath", files).text([f"{files}/{folder}" for folder in folders] or files)
+
+
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Every archived line with its hour folders, as text."""
-    columns = ", ".join(f"{name} string" for name in ("value", *HOUR, "attempt"))
-    rows = spark.read.schema(columns).text(f"{archive_path}/files")
-    committed = store.read_entries(spark, f"{archive_path}/_commits").select("attempt")
-    return rows.join(committed, "attempt", "left_semi").select(*HOUR, F.col("value").alias("line"))
+    counting = _counting(spark, archive_path)
+    return counting(_lines(spark, archive_path)).select(*HOUR, F.col("value").alias("line"))
+
+
+def archive_files(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The files that readers see, with hour, attempt and length; contents are not read."""
+    counting = _counting(spark, archive_path)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{archive_path}/files").select("path", "length")
+    return counting(found.withColumns({name: F.regexp_extract("path", f"/{name}=([^/]+)/", 1) for name in (*HOUR, "attempt")}))
+
+
+def compact_archive(spark: SparkSession, archive_path: str, file_bytes: int = MERGED_FILE_BYTES) -> int:
+    """Merges the files of every hour that has more than it needs; returns the number of such hours.
+
+    Merged lines are written as an attempt of their own. One entry file then
+    makes them count and the merged attempts not, so readers see every line
+    once, before, after and if the job stops halfway. Streams may go on: what
+    they add meanwhile is left for the next run. Only one compaction of an
+    archive may run at a time.
+    """
+    attempt = store.new_attempt_name()
+    files = archive_files(spark, archive_path)
+    sizes = files.groupBy(*HOUR).agg(
+        F.count("*").alias("files"), F.greatest(F.ceil(F.sum("length") / file_bytes), F.lit(1)).cast("int").alias("needed"), F.collect_set("attempt").alias("attempts")
+    )
+    crowded = sizes.filter("files > needed").collect()
+    if not crowded:
+        return 0
+    hours = ", ".join(f"{name} string" for name in HOUR)
+    chosen = spark.createDataFrame([(*[hour[name] for name in HOUR], hour.needed, hour.attempts) for hour in crowded], f"{hours}, needed int, attempts array<string>")
+    merged = chosen.select(*HOUR, "needed", F.explode("attempts").alias("attempt"))
+    lines = _lines(spark, archive_path, *["/".join(f"{name}={hour[name]}" for name in HOUR) for hour in crowded]).join(merged, [*HOUR, "attempt"])
+    # Each file has an attempt folder of its own, so that one task can write several.
+    part = lambda number: F.concat(F.lit(f"{attempt}-"), number.cast("string")).alias("attempt")
+    dealt = lines.select("value", *HOUR, part(F.monotonically_increasing_id() % F.col("needed"))).repartition(*HOUR, "attempt")
+    dealt.write.mode("append").option("compression", "none").partitionBy(*HOUR, "attempt").text(f"{archive_path}/files")
+    parts = F.explode(F.sequence(F.lit(0), F.col("needed") - 1))
+    entry = merged.select(*HOUR, F.col("attempt").alias("replaced"), parts.alias("part")).withColumn("attempt", part(F.col("part"))).drop("part")
+    entry.coalesce(1).write.mode("append").json(f"{archive_path}/_merges")
+    return len(crowded)
+
+
+def hour_report(spark: SparkSession, archive_path: str) -> DataFrame:
+    """(year, month, day, hour, lines, files) of every hour folder, as readers see it."""
+    files = archive_files(spark, archive_path).groupBy(*HOUR).agg(F.count("*").cast("int").alias("files"))
+    lines = read_archive(spark, archive_path).groupBy(*HOUR).agg(F.count("*").alias("lines"))
+    return lines.join(files, list(HOUR)).select(*HOUR, "lines", "files")
