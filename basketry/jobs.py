@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.ml import model as M
-from basketry.operators import catalog, companions, datasets, features, forms, history, metrics, past_orders, ranking, requests, scaling
+from basketry.operators import catalog, companions, datasets, drift, features, forms, history, metrics, new_products, past_orders, ranking, repurchase, requests, scaling
 from basketry.plans import recommend
 from basketry.plans.features_job import FeatureTables, build_features, write_feature_datasets
 from basketry.plans.model_job import refresh_model
@@ -357,6 +357,43 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return companions.bought_together(_tables(spark, data_dir).history)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each served feature has moved from the training rows, whose summary is stored with the models."""
+    tables = _tables(spark, data_dir, reuse=True)
+    root = _model_root(spark, data_dir)
+    store.write_dataset(drift.summarise(tables.scaled_train), root, "training_summary")
+    served = drift.summarise(tables.serving).checkpoint(eager=True)
+    return drift.drift_report(store.read_dataset(spark, root, "training_summary"), served)
+
+
+def recommend_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per customer that they never bought, published by user; their recall on train orders is
+    stored as ``new_product_recall``, beside that of the most popular products."""
+    tables = _tables(spark, data_dir)
+    pairs = tables.history.filter("product_id is not null").groupBy("user_id", "product_id").agg(F.count("*").alias("times"))
+    bought = _stored(pairs, spark, data_dir, "bought")
+    lists = new_products.recommend_new_products(bought, tables.raw.products, new_products.learn_products(bought))
+    root = f"{workspace(spark, data_dir)}/tables/new_products"
+    keyed.replace_table(_stored(lists, spark, data_dir, "new_products"), root, ("user_id", "rank"))
+    published = keyed.read_table(spark, root)
+    compared = {"personal": published, "popular": new_products.popular_new_products(bought, tables.raw.products)}
+    recall = new_products.first_purchase_recall(tables.labels.checkpoint(eager=True), bought, compared)
+    store.write_dataset(recall, f"{workspace(spark, data_dir)}/reports", "new_product_recall")
+    return published
+
+
+def forecast_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer buys each past product again within 7 and 30 days; how well that ranks the
+    products of train orders is stored as ``repurchase_auc``."""
+    tables = _tables(spark, data_dir)
+    root = f"{workspace(spark, data_dir)}/reports"
+    store.write_dataset(repurchase.forecast_repurchase(tables.history, tables.raw.orders), root, "repurchase")
+    forecasts = store.read_dataset(spark, root, "repurchase")
+    ranked = repurchase.labelled_forecasts(forecasts, tables.labels).checkpoint(eager=True)
+    store.write_dataset(metrics.eval_auc(ranked, "bought", "within_30"), root, "repurchase_auc")
+    return forecasts
+
+
 def measure_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and list position, how often a shown product was put in the cart within a day."""
     lists = top_k_products(spark, data_dir).select("user_id", "product_id", "rank").checkpoint(eager=True)
