@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.ml import model as M
-from basketry.operators import catalog, companions, datasets, drift, features, forms, history, metrics, new_products, past_orders, ranking, repurchase, requests, scaling
+from basketry.operators import audit, catalog, companions, datasets, drift, features, forms, history, metrics, new_products, past_orders, ranking, repurchase, requests, scaling
 from basketry.plans import recommend
 from basketry.plans.features_job import FeatureTables, build_features, write_feature_datasets
 from basketry.plans.model_job import refresh_model
 from basketry.settings import FEATURES, SCALED, prepare_session, workspace
 from basketry.sources import exchange, keyed, raw as raw_tables, store
-from basketry.streaming import archive, cart_stream, forms_stream, requests_stream
+from basketry.streaming import archive, cart_stream, forms_stream, requests_stream, sessions_stream
 
 # ---- inputs -------------------------------------------------------------------------
 
@@ -106,6 +106,13 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tables(spark, data_dir).audit
 
 
+def audit_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets raw rows that feature building drops or changes aside as a dataset, and counts them by problem."""
+    root = f"{workspace(spark, data_dir)}/reports"
+    store.write_dataset(audit.quarantine(_raw(spark, data_dir)), root, "quarantine")
+    return audit.audit_report(store.read_dataset(spark, root, "quarantine"))
+
+
 # ---- features -------------------------------------------------------------------------
 
 
@@ -701,6 +708,13 @@ def track_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_stream.read_carts(spark, root)
 
 
+def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the session stream; every shopping visit with its products and whether it led to a checkout."""
+    root = f"{workspace(spark, data_dir)}/streams/sessions"
+    sessions_stream.start_session_stream(spark, f"{data_dir.rstrip('/')}/api_requests.parquet", root, available_now=True).awaitTermination()
+    return sessions_stream.read_sessions(spark, root)
+
+
 def ingest_cart_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cart-form stream; every form's outcome and request text."""
     prepare_session(spark)

@@ -10,6 +10,8 @@ product goes by the newest event that names it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,28 +60,37 @@ def open_carts(events: DataFrame) -> DataFrame:
     return touched.join(cleared, "user_id", "left").filter(inside).select("user_id", "product", F.col("last.at.received_at").alias("added_at"))
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Stores the cart events of one micro-batch and brings its users' carts up to date.
+def keep_events(batch: DataFrame, batch_id: int, root: str, pick: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Stores what ``pick`` takes from the classified requests of one micro-batch, unless it was committed before.
 
-    A batch that was committed before is not stored again, but its users' carts
-    are, as the earlier attempt may have ended in between.
+    Returns all stored events of the batch's users, and these users.
     """
     spark = batch.sparkSession
     prepare_session(spark)
-    events, commits, carts = f"{root}/events", f"{root}/_commits", f"{root}/carts"
+    events, commits = f"{root}/events", f"{root}/_commits"
     if not store.batch_committed(spark, commits, batch_id):
         attempt = store.new_attempt_name()
         # Kept after parsing: later filters would be pushed into the parse and repeat it.
         classified = requests.classify_requests(requests.unwrap_envelopes(requests.first_arrivals(batch))).persist()
         try:
-            store.write_batch_output(cart_events(classified), events, batch_id, attempt)
+            store.write_batch_output(pick(classified), events, batch_id, attempt)
         finally:
             classified.unpersist()
         store.commit_batch(spark, commits, batch_id, attempt)
     stored = store.read_committed(spark, events, commits)
     users = stored.filter(F.col("batch_id") == batch_id).select("user_id").distinct()
-    now = open_carts(stored.join(users, "user_id", "left_semi"))
-    before = store.read_current(spark, carts)
+    return stored.join(users, "user_id", "left_semi"), users
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Stores the cart events of one micro-batch and brings its users' carts up to date.
+
+    A batch that was committed before is not stored again, but its users' carts
+    are, as the earlier attempt may have ended in between.
+    """
+    carts = f"{root}/carts"
+    events, users = keep_events(batch, batch_id, root, cart_events)
+    now, before = open_carts(events), store.read_current(batch.sparkSession, carts)
     others = before.join(users, "user_id", "left_anti") if before is not None else None
     store.publish_version(now if others is None else others.unionByName(now), carts, sort_by=("user_id", "product"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketry import jobs
-from basketry.operators import catalog, companions, datasets, features, forms, history, ranking
+from basketry.operators import audit, catalog, companions, datasets, features, forms, history, ranking
 from basketry.sources import exchange, raw
 from oracle import assert_same_rows
 
@@ -44,6 +44,7 @@ CASES = {
     "bought_together": (jobs.bought_together, companions.BOUGHT_TOGETHER_SQL),
     "eval_logloss": (jobs.eval_logloss, ranking.EVAL_LOGLOSS_SQL),
     "eval_auc": (jobs.eval_auc, ranking.EVAL_AUC_SQL),
+    "audit_order_history": (jobs.audit_order_history, audit.AUDIT_ORDER_HISTORY_SQL),
     "table_row_counts": (jobs.table_row_counts, raw.TABLE_ROW_COUNTS_SQL),
     "feature_dataset_roundtrip": (jobs.feature_dataset_roundtrip, datasets.LABEL_FIRST_MATRIX_SQL),
     "build_features": (jobs.build_features_job, datasets.SERVING_SUBSET_SQL),
@@ -52,7 +53,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", ["validate_cart_forms", "attach_predictions", "table_row_counts", "product_features", "bought_together"])
+@pytest.mark.parametrize("name", ["validate_cart_forms", "attach_predictions", "table_row_counts", "audit_order_history", "product_features", "bought_together"])
 def test_matches_sql_on_odd_rows(spark, name):
     import os
 
