@@ -4,9 +4,9 @@ Documents become pieces of at most one sequence. How many sequences of which
 make-up are needed is a linear program over the histogram of piece lengths,
 which has one row per length however large the corpus is: its columns are the
 ways to fill a sequence, priced by a knapsack dynamic program while
-multiplicative weights lower the price of lengths that are already covered.
-The rounded solution gives every piece its place by its rank among pieces of
-equal length.
+multiplicative weights lower the price of lengths that are covered to a larger
+part. The rounds go on until every piece is covered. The rounded solution
+gives every piece its place by its rank among pieces of equal length.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import functools
 import os
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -29,12 +30,15 @@ from basketry.llm.tables import read_table, stored, texts_of
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-# Pricing rounds of the linear program, the share of a length that one round may
-# cover, how strongly prices answer to coverage, and the power that favours long pieces.
-ROUNDS = 500
-STEP = 0.5
-RATE = 0.05
+# The share of a length that one pricing round may cover, how strongly prices
+# answer to coverage, how far below the best a filling's price may lie to be
+# used, and the power that favours long pieces.
+STEP = 0.2
+RATE = 1.0
+TOLERANCE = 0.01
 LONG_FIRST = 1.3
+# Coverage missing from a length that counts as none, in pieces.
+_COVERED = 1e-6
 # Words whose ids a task remembers between documents.
 REMEMBERED_WORDS = 1_200_000
 
@@ -128,10 +132,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     return texts_of(docs).mapInArrow(cut, _PIECES)
 
 
-def best_filling(prices: np.ndarray, capacity: int) -> list[int]:
-    """Lengths of the most valuable filling of a sequence, by a knapsack dynamic program over its capacity."""
-    lengths = np.flatnonzero(prices)
-    long, short = lengths[lengths > capacity // 2], lengths[lengths <= capacity // 2]
+def best_contents(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, list[int]]:
+    """Value of the best contents of every space up to ``capacity``, and one length in them, by a knapsack dynamic program.
+
+    Only lengths up to half the capacity are contents. A space that nothing fits has length 0.
+    """
+    short = np.flatnonzero(prices[: capacity // 2 + 1])
     value, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     worth, fits = prices[short], np.searchsorted(short, np.arange(capacity + 1), side="right").tolist()
     for space in range(1, capacity + 1):
@@ -139,40 +145,43 @@ def best_filling(prices: np.ndarray, capacity: int) -> list[int]:
             totals = value[space - short[:n]] + worth[:n]
             best = int(totals.argmax())
             value[space], choice[space] = totals[best], short[best]
-    filling, space = [], capacity
-    if len(long):
-        totals = value[capacity - long] + prices[long]
-        best = int(totals.argmax())
-        if totals[best] > value[capacity]:
-            filling, space = [int(long[best])], capacity - int(long[best])
-    while choice[space]:
-        filling.append(int(choice[space]))
-        space -= filling[-1]
-    return filling
-
-
-def solve_configurations(counts: np.ndarray, capacity: int, rounds: int = ROUNDS, step: float = STEP, rate: float = RATE) -> dict[tuple[int, ...], float]:
-    """Fractional numbers of sequences per filling that cover the length histogram.
-
-    Prices start a little above a length's share of a sequence, the more the
-    longer it is, as long pieces are the hardest to place. Each round uses the
-    most valuable filling until one of its lengths has gained ``step`` of its
-    count, then lowers the price of what it covered exponentially; lengths that
-    are covered drop out. What is left after the last round goes to rounding.
+    return value, choice.tolist()
+
+
+def solve_configurations(counts: np.ndarray, capacity: int, step: float = STEP, rate: float = RATE, tolerance: float = TOLERANCE) -> dict[tuple[int, ...], float]:
+    """Fractional numbers of sequences per filling that cover the whole length histogram.
+
+    Prices start near a length's share of a sequence, the more above it the
+    longer it is, as long pieces are the hardest to place, and fall
+    exponentially with the share that is covered. One dynamic program prices a
+    round: every length is completed by the best contents of the space it
+    leaves. Fillings of pieces up to half a sequence are used if their price is
+    within ``tolerance`` of the best; each longer piece needs a sequence of its
+    own in any case. Every round covers ``step`` of at least one length, or all
+    that was left of it, so the number of rounds depends on ``capacity`` only.
     """
-    prices = (np.arange(capacity + 1) / capacity) ** LONG_FIRST * (counts > 0)
+    base, all_of = (np.arange(capacity + 1) / capacity) ** LONG_FIRST, np.maximum(counts, 1)
     left, used = counts.astype(float), {}
-    for _ in range(rounds):
-        if not prices.any():
-            break
-        filling = best_filling(prices, capacity)
-        lengths, times = np.unique(filling, return_counts=True)
-        amount = (np.minimum(left[lengths], np.maximum(step * counts[lengths], 1)) / times).min()
-        key = tuple(sorted(filling, reverse=True))
-        used[key] = used.get(key, 0.0) + amount
-        left[lengths] -= amount * times
-        prices[lengths] *= np.exp(-rate * amount * times / counts[lengths])
-        prices[lengths[left[lengths] < 0.5]] = 0
+    while (left > _COVERED).any():
+        prices = np.where(left > _COVERED, base * np.exp(rate * (left / all_of - 1)), 0)
+        value, choice = best_contents(prices, capacity)
+        room = np.minimum(left, np.maximum(step * counts, 1))
+        free = room.tolist()
+        leads = np.flatnonzero(prices)[::-1]
+        good = (leads > capacity // 2) | (prices[leads] + value[capacity - leads] >= (1 - tolerance) * value[capacity])
+        for lead in leads[good].tolist():
+            filling, space = [lead], capacity - lead
+            while choice[space]:
+                filling.append(choice[space])
+                space -= filling[-1]
+            times = Counter(filling)
+            amount = min(free[length] / number for length, number in times.items())
+            if amount > 0:
+                key = tuple(sorted(filling, reverse=True))
+                used[key] = used.get(key, 0.0) + amount
+                for length, number in times.items():
+                    free[length] = max(free[length] - amount * number, 0.0)
+        left -= room - np.array(free)
     return used
 
 
@@ -201,15 +210,17 @@ def best_fit(counts: np.ndarray, capacity: int, started: list[tuple[tuple[int, .
     return [entry for entries in free.values() for entry in entries]
 
 
-def plan_sequences(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
-    """Fillings with whole numbers of sequences that hold exactly the counted pieces.
+def round_configurations(counts: np.ndarray, fractions: dict[tuple[int, ...], float]) -> tuple[list[tuple[tuple[int, ...], int]], np.ndarray]:
+    """Whole numbers of sequences per filling from the linear program, and the pieces that rounding leaves over.
 
-    Numbers are rounded down, and a length that runs out leaves room in its
-    sequences; what is left of the pieces goes where it fits best.
+    Fractions add up over the fillings with the same longest piece, so their
+    total changes by less than one sequence. A length that runs out leaves room.
     """
-    started, left = [], counts.copy()
-    for filling, amount in sorted(solve_configurations(counts, capacity).items(), reverse=True):
-        number = int(min(amount + 1e-9, left[filling[0]]))
+    started, left, total = [], counts.copy(), np.zeros(len(counts))
+    for filling, amount in sorted(fractions.items(), reverse=True):
+        longest, before = filling[0], int(total[filling[0]] + _COVERED)
+        total[longest] += amount
+        number = min(int(total[longest] + _COVERED) - before, int(left[longest]))
         if number:
             held = []
             for length in filling:
@@ -217,7 +228,31 @@ def plan_sequences(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[
                     held.append(length)
                     left[length] -= number
             started.append((tuple(held), number))
-    return best_fit(left, capacity, started)
+    return started, left
+
+
+def complete(started: list[tuple[tuple[int, ...], int]], left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Adds the pieces that rounding left over where they fit best.
+
+    If it takes fewer sequences, those with more than one token of room are
+    packed anew along with them.
+    """
+    plans = [best_fit(left, capacity, started)]
+    if started:
+        opened, kept = left.copy(), []
+        for filling, number in started:
+            if capacity - sum(filling) <= 1:
+                kept.append((filling, number))
+            else:
+                np.add.at(opened, list(filling), number)
+        plans.append(best_fit(opened, capacity, kept))
+    return min(plans, key=lambda plan: sum(number for _, number in plan))
+
+
+def plan_sequences(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
+    """Fillings with whole numbers of sequences that hold exactly the counted pieces."""
+    started, left = round_configurations(counts, solve_configurations(counts, capacity))
+    return complete(started, left, capacity)
 
 
 def _slots(plan: list[tuple[tuple[int, ...], int]], capacity: int) -> dict[int, tuple[np.ndarray, ...]]:

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from basketry.llm import packing
+from paths import data_root
 
 
 @pytest.fixture(scope="module")
@@ -61,5 +62,22 @@ def test_plans_are_exact_and_near_the_lower_bound(lengths):
     assert sequences <= 1.01 * bound + 2
 
 
+def test_the_rounded_program_places_most_tokens_in_no_more_sequences_than_best_fit(spark, path):
+    docs = spark.read.parquet(os.path.join(data_root(), "sf0.1", "documents.parquet"))
+    counts = np.zeros(2049, np.int64)
+    for length, pieces in packing.cut_pieces(docs, path).groupBy("length").count().collect():
+        counts[length] = pieces
+    tokens = np.arange(2049)
+    fractions = packing.solve_configurations(counts, 2048)
+    covered = np.zeros(2049)
+    for filling, amount in fractions.items():
+        np.add.at(covered, list(filling), amount)
+    assert np.allclose(covered, counts, atol=1e-3)
+    started, left = packing.round_configurations(counts, fractions)
+    assert (left * tokens).sum() <= 0.1 * (counts * tokens).sum()
+    sequences = sum(number for _, number in packing.complete(started, left, 2048))
+    assert sequences <= sum(number for _, number in packing.best_fit(counts, 2048))
+
+
 def test_empty_table(spark, path):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
