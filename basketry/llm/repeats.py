@@ -39,11 +39,12 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of window starts with one anchor: first start, last start, anchor hash and digest of all their bytes."""
+def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of window starts with one anchor: first start, last start, anchor hash, digest of all their bytes, and
+    whether the anchor stands there more than once; only then can two windows of a region be equal."""
     count = len(text) - WINDOW + 1
     if count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
     sizes = {1: _BYTES[np.frombuffer(text, np.uint8)]}
     for step in range(6):
         size, part = 1 << step, sizes[1 << step]
@@ -56,7 +57,8 @@ def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     least = np.minimum(least[:count], least[width - reach : width - reach + count])
-    anchors = grams[(least & low).astype(np.int64)]
+    places = (least & low).astype(np.int64)
+    anchors = grams[places]
     # The first and the last window of a region cover all of it, so no region has more than WINDOW starts.
     change = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     runs = np.diff(np.append(change, count))
@@ -66,7 +68,7 @@ def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     last = np.minimum(first + WINDOW, np.repeat(change + runs, parts)) - 1
     ends = [sizes[64][at] * _MIX[6] + sizes[32][at + 64] * _MIX[7] + sizes[4][at + 96] for at in (first, last)]
     digests = _mixed(_mixed(ends[0]) * _MIX[9] + _mixed(ends[1]) + (last - first).astype(np.uint64))
-    return first, last, _mixed(anchors[first]), digests
+    return first, last, _mixed(anchors[first]), digests, places[first] != places[last]
 
 
 def spans(docs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
@@ -142,7 +144,7 @@ def settle_regions(texts: DataFrame, buckets: int) -> DataFrame:
         for whole in batches:
             for batch, values in text_slices(whole):
                 rows = sorted((doc_id, text) for doc_id, text in zip(batch.column("doc_id").to_pylist(), values, strict=True) if doc_id is not None)
-                found = [regions(text)[2:] for _, text in rows]
+                found = [regions(text)[2:4] for _, text in rows]
                 ids = np.repeat(np.array([doc_id for doc_id, _ in rows], np.int64), [len(part[0]) for part in found])
                 anchors, digests = (np.concatenate([*part, np.zeros(0, np.uint64)]).astype(np.uint64) for part in (zip(*found, strict=True) if found else ((), ())))
                 _, first, own = np.unique(digests, return_index=True, return_inverse=True)
@@ -194,11 +196,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch, values in text_slices(whole):
-                out = []
+                out, periodic = [], []
                 for doc_id, text, *own in zip(batch.column("doc_id").to_pylist(), values, *(batch.column(name).to_pylist() for name in ("later", "unsettled")), strict=True):
                     if doc_id is None:
                         continue
-                    first, last, anchors, digests = regions(text)
+                    first, last, anchors, digests, recurs = regions(text)
                     later, unsettled = (np.isin(digests, np.frombuffer(b"".join(part or ()), np.uint64)) for part in own)
                     # Of equal regions in one document only the first can stay.
                     again = np.ones(len(digests), bool)
@@ -210,6 +212,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     for at in np.flatnonzero(unsettled & ~later & ~again).tolist():
                         begin, end = int(first[at]), int(last[at]) + WINDOW
                         out.append((int(anchors[at] % np.uint64(shards)), doc_id, begin, end, text[begin:end]))
+                    # No other region has the anchor of these, but their own windows can repeat.
+                    for at in np.flatnonzero(recurs & ~unsettled & ~later & ~again).tolist():
+                        periodic.append((doc_id, int(first[at]), text[first[at] : last[at] + WINDOW]))
+                if periodic:
+                    ids, starts, parts = zip(*sorted(periodic), strict=True)
+                    found = repeated_windows(list(parts), np.array(ids, np.int64), np.array(starts, np.int64))
+                    out += [(-1 - doc_id % shards, doc_id, begin, end, None) for doc_id, begin, end in zip(*(part.tolist() for part in found), strict=True)]
                 yield _batch("shard doc_id begin end text", out, *[pa.int64()] * 4, pa.binary())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

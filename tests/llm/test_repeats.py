@@ -42,6 +42,18 @@ def test_matches_brute_force(spark, monkeypatch):
         assert found == brute_force({doc_id: text for doc_id, text, _ in rows})
 
 
+def test_a_text_that_repeats_only_itself(spark):
+    """Rulers and patterns with a short period, each the only one of its kind in the table."""
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    parts = ["-" * 150, "=~" * 60, "123456789 " * 12, letters(40) * 4, letters(52) * 3, letters(70) * 3, "é" * 60]
+    texts = dict(enumerate([letters(80) + part + letters(80) for part in parts] + ["#" * 101, "." * 199, "0" * 100]))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row[0]: tuple(row)[1:] for row in repeats.remove_repeats(docs).collect()}
+    assert found == brute_force(texts)
+    assert sum(removed > 0 for _, removed, _, _ in found.values()) >= 8
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
