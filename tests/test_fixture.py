@@ -10,6 +10,8 @@ a line without a product and a numeric reorder flag.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +148,19 @@ def test_labels_and_training_set(tables):
     assert rows[(1, 50)]["prod_orders"] == 0
 
 
+def test_stored_counts_change_no_rows(spark, raw, tables):
+    # Made-up lines of a train order: one product twice, and one whose label is not a true/false word.
+    more = spark.createDataFrame([(103, 10, 8, "true"), (103, 10, 9, "true"), (103, 20, 10, "maybe"), (103, None, 11, "true")], LINES_SCHEMA)
+    train_order = raw.orders.filter("eval_set = 'train'").first()["order_id"]
+    changed = replace(raw, train_lines=raw.train_lines.unionByName(more.withColumn("order_id", F.lit(train_order).cast("long"))))
+    plain, stored = FeatureTables(changed), FeatureTables(changed, checkpoint_pairs=True)
+    assert plain.labels.count() == tables.labels.count() + 3
+    for name in ("labels", "pairs_history", "training_set"):
+        rows = [Counter(map(tuple, getattr(some, name).collect())) for some in (plain, stored)]
+        assert rows[0] == rows[1]
+        assert getattr(plain, name).columns == getattr(stored, name).columns
+
+
 def test_scaler(tables):
     scaler = tables.scaler
     assert scaler.features == FEATURES

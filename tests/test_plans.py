@@ -57,3 +57,10 @@ def test_eval_set_filter_reaches_the_scan(spark, sf):
     assert "PushedFilters: [IsNotNull(eval_set), EqualTo(eval_set,prior)" in plan
     scans = [line for line in plan.splitlines() if "shop_orders" in line and "ReadSchema" in line]
     assert scans and all("order_dow" not in line for line in scans)
+
+
+def test_stored_counts_spare_the_lines(spark, sf):
+    """Fitting the scaler, the training rows and the serving rows all start from one pass over the order lines."""
+    tables = jobs._tables(spark, sf, reuse=True)
+    for df in (tables.labels, tables.scaled_train, tables.serving):
+        assert "order_products" not in plan_of(df)
