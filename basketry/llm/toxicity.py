@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.language import fold, in_share
-from basketry.llm.tables import read_table, texts_of
+from basketry.llm.tables import read_table, stored, texts_of
 
 WORD = re.compile(r"[^\W\d_]+")
 # Words of a line that form one chain; longer lines continue in the next chain.
@@ -181,15 +181,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(features @ self.weights)))
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Learns word odds, the field and the document weights from (doc_id, text, toxic) rows.
+def train(texts: DataFrame, marked: DataFrame) -> ToxicityModel:
+    """Learns word odds, the field and the document weights from (doc_id, text) rows and one (doc_id, toxic) row per label.
 
     Word odds come from about COUNTED_DOCUMENTS rows; the driver gets
     LEXICON_SIZE words and the texts of at most TRAINING_DOCUMENTS rows.
+    Labels are chosen before they meet the texts: so few go to every task, and
+    no text is shuffled.
     """
-    total = max(1, labelled.count())
+    known = texts.select("doc_id").join(marked, "doc_id")
+    total = max(1, known.count())
     share = lambda most: in_share(F.lit(min(1.0, most / total)))
-    odds = word_odds(labelled.filter(share(COUNTED_DOCUMENTS)))
+    chosen = stored(known.filter(share(COUNTED_DOCUMENTS)).distinct())
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    odds = word_odds(labelled)
     levels = {word: min(LEVELS - 1, int(2 * value)) for word, value in odds.items()}
     rows = labelled.filter(share(TRAINING_DOCUMENTS)).orderBy("doc_id", "text").limit(TRAINING_DOCUMENTS).select("text", "toxic").collect()
     texts, toxic = [row.text or "" for row in rows], np.array([row.toxic for row in rows], float)
@@ -218,7 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
     rows = texts_of(docs, held_out=held_out)
     marked = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    model = train(rows.filter("not held_out").join(marked, "doc_id").select("doc_id", "text", "toxic"))
+    model = train(rows.filter("not held_out").select("doc_id", "text"), marked)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
